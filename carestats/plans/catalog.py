@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestats.operators import consumption, inputs, joins, layout, members
+from carestats import schema as S
+from carestats.operators import categories, consumption, inputs, joins, layout, members, quality
 from carestats.operators import claims as claim_ops
 from carestats.plans.graph import Extracts
+from carestats.sources import extracts
 
 # typing --------------------------------------------------------------------
 
@@ -341,3 +343,137 @@ def densify_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
 def densify_no_sex(spark: SparkSession, source_dir: str) -> DataFrame:
     """Child sex ratio laid out by age 0..110."""
     return layout.densify_no_sex(child_sex_ratio(spark, source_dir), ["taux_masc"])
+
+
+# data quality ----------------------------------------------------------------
+
+
+
+def missing_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing values per column of the four typed extracts."""
+    x = Extracts(spark, source_dir)
+    tables = {
+        "affilies": x.typed_members,
+        "accords_ald": x.typed_agreements,
+        "prestations": x.typed_claims,
+        "delivrances": x.typed_drugs,
+    }
+    out = None
+    for name, df in tables.items():
+        part = quality.missing_profile(df, name)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def variable_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profile of every typed member column and of the age."""
+    flagged = Extracts(spark, source_dir).member_flags
+    return quality.variable_profile(flagged, [*S.MEMBERS_RAW.fieldNames(), "age"])
+
+
+def variable_profile_after(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Age, base and sex profiled before and after their repair."""
+    flagged = Extracts(spark, source_dir).member_flags
+    repaired = members.repair_sex(members.repair_base(members.repair_age(flagged)))
+    return quality.profile_before_after(
+        repaired,
+        {
+            "age": ("age", "age_corr"),
+            "assiette_cotisation": ("assiette_cotisation", "assiette_corr"),
+            "sexe": ("sexe", "sexe_corr"),
+        },
+    )
+
+
+def describe_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Contribution base described per member category."""
+    return quality.describe_by_category(Extracts(spark, source_dir).typed_members)
+
+
+def missing_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing birth dates, sexes and bases per member category."""
+    return quality.missing_by_category(
+        Extracts(spark, source_dir).typed_members, ["dnaissance", "sexe", "assiette_cotisation"]
+    )
+
+
+def age_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts of implausible ages per rule."""
+    return quality.age_outliers(Extracts(spark, source_dir).member_flags)
+
+
+def base_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Policy holders with a zero or negative base."""
+    return quality.base_outliers(Extracts(spark, source_dir).typed_members)
+
+
+def sex_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Households with a holder and a spouse of unknown sex."""
+    return quality.sex_outliers(Extracts(spark, source_dir).typed_members)
+
+
+def amount_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cut-off claim lines with a negative or missing committed amount."""
+    return quality.amount_outliers(Extracts(spark, source_dir).claims_cutoff)
+
+
+def clean_positive_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing and non-positive values of the numeric claim columns."""
+    return quality.clean_positive_report(Extracts(spark, source_dir).typed_claims)
+
+
+MDY = ("MM/dd/yyyy", S.PATTERN_MDY, S.REGEX_MDY)
+YMD = ("yyyyMMdd", S.PATTERN_YMD, S.REGEX_YMD)
+DATE_COLUMNS = {
+    "affilies": {"dnaissance": MDY, "date_immatriculation": MDY, "date_fermeture_droits": YMD},
+    "accords_ald": {"date_debut_accord_ald": YMD, "date_fin_accord_ald": YMD},
+    "prestations": {c: YMD for c in ("date_debut_soin", "date_reception", "date_liquidation", "date_paiement")},
+}
+
+
+def date_format_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every date column of the raw extracts checked against its pattern."""
+    out = None
+    for table, cols in DATE_COLUMNS.items():
+        part = quality.date_format_check(extracts.read_extract(spark, source_dir, table), table, cols)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+# categories ------------------------------------------------------------------
+
+
+def act_code_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines and persons per act code."""
+    return categories.act_code_counts(Extracts(spark, source_dir).typed_claims)
+
+
+def unassigned_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Act types outside the vocabulary, with their lines."""
+    return categories.unassigned_values(Extracts(spark, source_dir).typed_claims, "type_acte", S.TYPES_ACTE)
+
+
+def redistribute_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unassigned act types spread over the assigned ones, with counts."""
+    spread = categories.redistribute(
+        Extracts(spark, source_dir).typed_claims, "type_acte", S.TYPES_ACTE, "id_prestation"
+    )
+    return categories.redistribution_counts(spread, "type_acte")
+
+
+RECODED_COLUMNS = {
+    "affilies": {"type_adherent": S.TYPE_ADHERENT, "type_beneficiaire": S.TYPE_BENEFICIAIRE, "sexe": None},
+    "prestations": {"type_acte": S.TYPES_ACTE, "secteur_de_soins": S.SECTEURS},
+    "delivrances": {"type_acte_m": S.TYPES_ACTE, "type_medicament": S.TYPES_MEDICAMENT},
+}
+
+
+def recode_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw spellings of the category columns with their canonical values."""
+    out = None
+    for table, cols in RECODED_COLUMNS.items():
+        raw = extracts.read_extract(spark, source_dir, table)
+        for col, vocab in cols.items():
+            part = categories.spelling_report(raw, col, vocab)
+            out = part if out is None else out.unionByName(part)
+    return out

@@ -23,13 +23,13 @@ def _zero_when_absent(marker: str, column: str):
     return F.when(F.col(marker).isNull(), F.lit(0.0)).otherwise(F.col(column).cast("double")).alias(column)
 
 
-def densify_by_sex(df: DataFrame, measures: dict[str, str]) -> DataFrame:
+def densify_by_sex(df: DataFrame, measures: dict[str, str], axis: DataFrame | None = None) -> DataFrame:
     """Pivot ``df`` (age, sexe, measures...) to one row per age.
 
     ``measures`` maps a source column to an output prefix: ``{prefix}_H``
     holds the value for sexe M, ``{prefix}_F`` for F, in that order per
     measure. A missing (age, sexe) gives 0; a null value of an existing row
-    stays null.
+    stays null. ``axis`` (a column ``age``) replaces the default ages.
     """
     aggs = []
     names = []
@@ -46,12 +46,12 @@ def densify_by_sex(df: DataFrame, measures: dict[str, str]) -> DataFrame:
         .agg(*aggs)
         .withColumn("__row", F.lit(1))
     )
-    out = age_axis(df).join(wide, "age", "left")
+    out = (age_axis(df) if axis is None else axis).join(wide, "age", "left")
     return out.select("age", *[_zero_when_absent("__row", n) for n in names])
 
 
-def densify_no_sex(df: DataFrame, measures: list[str]) -> DataFrame:
+def densify_no_sex(df: DataFrame, measures: list[str], axis: DataFrame | None = None) -> DataFrame:
     """One row per age for a table keyed by age only; 0 for a missing age."""
     marked = df.select(F.col("age").cast("double").alias("age"), *measures).withColumn("__row", F.lit(1))
-    out = age_axis(df).join(marked, "age", "left")
+    out = (age_axis(df) if axis is None else axis).join(marked, "age", "left")
     return out.select("age", *[_zero_when_absent("__row", m) for m in measures])

@@ -239,3 +239,23 @@ def prepare_members(typed: DataFrame, year: int = INVENTORY_YEAR) -> DataFrame:
     """
     flagged = annualised_base(member_flags(typed, year))
     return repair_age(flagged).select(*PREPARED_MEMBER_COLUMNS)
+
+
+def current_members(typed: DataFrame) -> DataFrame:
+    """Merge re-sent member rows into one current row per person.
+
+    A re-send of a person carries another base and an end of rights, so the
+    current version is the one with the latest end of rights (a missing end
+    counting as earliest), then the one with the most filled-in values; any
+    remaining tie is settled by the greatest row, so the result does not
+    depend on the order of the files. Exact copies collapse. The choice is a
+    ``max`` over a struct: it aggregates map-side, so a person re-sent many
+    times costs one row per task before the shuffle.
+    """
+    others = [c for c in typed.columns if c != "id_beneficiaire"]
+    filled = sum((F.col(c).isNotNull().cast("int") for c in others), F.lit(0))
+    end = F.coalesce(F.col("date_fermeture_droits"), F.lit("0001-01-01").cast("date"))
+    best = F.max(F.struct(end.alias("__end"), filled.alias("__filled"), *[F.col(c) for c in others]))
+    return typed.groupBy("id_beneficiaire").agg(best.alias("v")).select(
+        "id_beneficiaire", *[F.col(f"v.{c}").alias(c) for c in others]
+    )

@@ -477,3 +477,18 @@ def recode_categories(spark: SparkSession, source_dir: str) -> DataFrame:
             part = categories.spelling_report(raw, col, vocab)
             out = part if out is None else out.unionByName(part)
     return out
+
+
+# input and output ------------------------------------------------------------
+
+
+def preview_rows(spark: SparkSession, source_dir: str, n: int = 50) -> DataFrame:
+    """The first ``n`` typed member rows in a stable order (by id, then by
+    every other column, nulls first): a distributed top-n, no full sort."""
+    typed = Extracts(spark, source_dir).typed_members
+    return typed.orderBy(*[F.col(c).asc_nulls_first() for c in typed.columns]).limit(n)
+
+
+def member_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One current typed row per member, re-sends merged."""
+    return members.current_members(Extracts(spark, source_dir).typed_members)

@@ -94,15 +94,17 @@ def rates_on_unit_scale(df: DataFrame, rate_col: str, scale: str | None = None)
     return out.withColumn(rate_col, F.when(capped > 1, F.lit(1.0)).otherwise(capped))
 
 
-def claim_measures(cutoff: DataFrame, rate_scale: str | None = None) -> DataFrame:
-    """Effective quantity (quantity x multiplier, the quantity alone without
-    a multiplier) and the rate on a 0-1 scale."""
+def effective_quantity(claims: DataFrame) -> DataFrame:
+    """``quantite_calcule``: quantity x multiplier, the quantity alone when
+    the multiplier is missing (or the column absent)."""
     q = F.col("quantite")
-    coeff = F.col("coeff") if "coeff" in cutoff.columns else F.lit(None).cast("int")
-    with_q = cutoff.withColumn(
-        "quantite_calcule", F.when(coeff.isNotNull(), F.try_multiply(q, coeff)).otherwise(q)
-    )
-    return rates_on_unit_scale(with_q, "taux_remboursement", rate_scale)
+    coeff = F.col("coeff") if "coeff" in claims.columns else F.lit(None).cast("int")
+    return claims.withColumn("quantite_calcule", F.when(coeff.isNotNull(), F.try_multiply(q, coeff)).otherwise(q))
+
+
+def claim_measures(cutoff: DataFrame, rate_scale: str | None = None) -> DataFrame:
+    """Effective quantity and the rate on a 0-1 scale."""
+    return rates_on_unit_scale(effective_quantity(cutoff), "taux_remboursement", rate_scale)
 
 
 def prepare_claims(typed: DataFrame, year: int = INVENTORY_YEAR, rate_scale: str | None = None) -> DataFrame:

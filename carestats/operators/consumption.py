@@ -1,17 +1,19 @@
 """Consumption matrices, exposures and frequencies per thousand by
 demographic cell ``{is_ALD}_{sexe}_{age_q}`` (88 cells).
 
-Plan shape, chosen for very large claim tables where one person or one act
+Plan shape, chosen for very large line tables where one person or one act
 code may hold a large share of the lines:
 
-1. lines are filtered and pre-aggregated per (person, code, price, rate)
-   with map-side partial aggregation, so a very active person becomes a few
-   rows before any shuffle;
-2. the small per-person aggregate is joined to the members;
-3. a second aggregate gives the long-form cells, and a third the matrix with
-   its 88 cells as a map (at most 88 entries are collected per group).
-
-Exposures have exactly 88 rows, so they are broadcast as one map.
+1. lines are aggregated per (person, code, price, raw rate, kept) with
+   map-side partial aggregation, so a very active person becomes a few rows
+   before any shuffle; the aggregate also carries line counts and rate sums;
+2. that aggregate is joined once to the members (sex, age band, flag);
+3. the mean rate (which decides the rate unit), the exposures and every
+   matrix are aggregates of this one join, so the line table is read once
+   and its shuffle is reused by every branch;
+4. a matrix holds its 88 cells as conditional sums on an integer cell index,
+   gathered into a map in cell order; exposures are one row of 88 sums,
+   broadcast to scale the matrices.
 """
 
 from __future__ import annotations
@@ -64,130 +66,156 @@ DRUG_LINES = LineColumns(
 )
 
 CELL_KEYS = ["is_ALD", "sexe", "age_q"]
+N_CELLS = len(S.CELLS)
+_BANDS = len(S.AGE_BANDS)
+
+
+def unit_rate(rate: Column, mean_rate: Column) -> Column:
+    """Rate on a 0-1 scale: divided by 100 when the table's mean rate is
+    above 1, then capped at 1 (the rule of ``claims.rates_on_unit_scale``)."""
+    scaled = F.when(mean_rate > 1, rate / 100).otherwise(rate)
+    return F.when(scaled > 1, F.lit(1.0)).otherwise(scaled)
+
 
+def lines_per_person(lines: DataFrame, cols: LineColumns) -> DataFrame:
+    """Lines aggregated per (person, code, price, raw rate, kept).
 
-def cell_name(ald: Column, sexe: Column, age_q: Column) -> Column:
-    return F.concat_ws("_", ald.cast("string"), sexe, age_q.cast("string"))
+    ``kept``: price, quantity and rate above 0 (a rate is positive on either
+    scale). The measures keep the sums the matrices, the exposures and the
+    mean rate need; raw rates are kept so the unit can be fixed afterwards.
+    """
+    price, rate, q = F.col(cols.price), F.col(cols.rate), F.col(cols.quantity)
+    kept = F.coalesce((price > 0) & (q > 0) & (rate > 0), F.lit(False))
+    qc = F.col(cols.quantity_calc)
+    return lines.groupBy(cols.person, cols.code, cols.price, cols.rate, kept.alias("kept")).agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.sum(qc).alias("qt"),
+        F.sum(F.when(F.col(cols.act_type) == S.AMBULATORY, qc).otherwise(0)).alias("qt_amb"),
+        F.sum(cols.engaged).alias("engage"),
+        F.sum(cols.reimbursed).alias("remb"),
+        F.sum(rate).alias("rate_sum"),
+        F.count(rate).alias("rate_n"),
+    )
 
 
-def is_valid_cell(ald: Column, sexe: Column, age_q: Column) -> Column:
-    """The part values of one of the 88 cells (nulls and bands > 22 excluded)."""
-    return ald.isin(*S.ALD_VALUES) & sexe.isin(*S.SEXES) & age_q.between(1, len(S.AGE_BANDS))
+def with_members(per_person: DataFrame, members_with_flags: DataFrame, cols: LineColumns) -> DataFrame:
+    """Per-person line aggregates joined to members (a person present twice
+    among members counts twice). Lines of unknown persons drop out: they
+    belong to no cell."""
+    m = members_with_flags.select(F.col(MEMBER_KEY).alias("__person"), *CELL_KEYS)
+    return per_person.join(m, per_person[cols.person] == m["__person"], "inner").drop("__person")
 
 
-def _member_cells(members_with_flags: DataFrame) -> DataFrame:
-    return members_with_flags.select(F.col(MEMBER_KEY).alias("__person"), *CELL_KEYS)
+def mean_rate(per_person: DataFrame) -> DataFrame:
+    """One row: the mean of the non-null raw rates of all lines."""
+    return per_person.agg(F.try_divide(F.sum("rate_sum"), F.sum("rate_n")).alias("__mean_rate"))
 
 
-def consumption_cells(
-    lines: DataFrame,
-    members_with_flags: DataFrame,
-    cols: LineColumns = CLAIM_LINES,
-    pharmacy: bool | None = False,
-) -> DataFrame:
-    """Long-form consumption per (code, price, rate, is_ALD, sexe, age_q).
+def kept_lines(joined: DataFrame, per_person: DataFrame, cols: LineColumns, pharmacy: bool | None) -> DataFrame:
+    """Joined aggregates the matrices keep, with the rate on a 0-1 scale.
 
-    Kept lines: price, quantity and rate above 0, matched to a member of known
-    sex; ``pharmacy`` True keeps pharmacy codes only, False drops them, None
-    keeps all codes. qt = effective quantity, qt_amb = its ambulatory part,
-    engage = committed amount (null when all are null), remb = reimbursed
-    amount. A person present twice among members counts their lines twice.
+    ``pharmacy`` True keeps pharmacy codes, False drops them, None keeps all.
     """
-    price, rate, q = F.col(cols.price), F.col(cols.rate), F.col(cols.quantity)
-    kept = (price > 0) & (q > 0) & (rate > 0)
+    cond = F.col("kept") & F.col("sexe").isNotNull()
     if pharmacy is True:
-        kept = kept & is_pharmacy(F.col(cols.code))
+        cond = cond & is_pharmacy(F.col(cols.code))
     elif pharmacy is False:
-        kept = kept & ~is_pharmacy(F.col(cols.code))
-    qc = F.col(cols.quantity_calc)
-    per_person = (
-        lines.filter(kept)
-        .groupBy(cols.person, cols.code, cols.price, cols.rate)
-        .agg(
-            F.sum(qc).alias("qt"),
-            F.sum(F.when(F.col(cols.act_type) == S.AMBULATORY, qc).otherwise(0)).alias("qt_amb"),
-            F.sum(cols.engaged).alias("engage"),
-            F.sum(cols.reimbursed).alias("remb"),
-        )
+        cond = cond & ~is_pharmacy(F.col(cols.code))
+    return (
+        joined.filter(cond)
+        .crossJoin(F.broadcast(mean_rate(per_person)))  # one row
+        .withColumn(cols.rate, unit_rate(F.col(cols.rate), F.col("__mean_rate")))
+        .drop("__mean_rate")
     )
-    m = _member_cells(members_with_flags).filter(F.col("sexe").isNotNull())
-    joined = per_person.join(m, per_person[cols.person] == m["__person"], "inner")
-    return joined.groupBy(cols.code, cols.price, cols.rate, *CELL_KEYS).agg(
+
+
+def consumption_cells(kept: DataFrame, cols: LineColumns = CLAIM_LINES) -> DataFrame:
+    """Long-form consumption per (code, price, rate, is_ALD, sexe, age_q):
+    qt = effective quantity, qt_amb = its ambulatory part, engage = committed
+    amount (null when all are null)."""
+    return kept.groupBy(cols.code, cols.price, cols.rate, *CELL_KEYS).agg(
         F.sum("qt").cast("bigint").alias("qt"),
         F.sum("qt_amb").cast("bigint").alias("qt_amb"),
         F.sum("engage").alias("engage"),
-        F.sum("remb").alias("remb"),
     )
 
 
-def _cells_map(value: Column) -> Column:
-    """Aggregate expression: the 88-key map of summed ``value`` per cell, 0 when empty."""
-    entries = F.collect_list(
-        F.when(
-            is_valid_cell(F.col("is_ALD"), F.col("sexe"), F.col("age_q")),
-            F.struct(cell_name(F.col("is_ALD"), F.col("sexe"), F.col("age_q")).alias("k"), value.alias("v")),
-        )
-    )
-    return F.map_from_entries(entries)
+# The 88-cell expressions are written as SQL text: one parse in the JVM
+# instead of hundreds of calls from Python.
+_INDEX_SQL = (
+    "CASE WHEN is_ALD IN (0, 1) AND sexe IN ('M', 'F') AND age_q BETWEEN 1 AND {bands} "
+    "THEN CAST(is_ALD * {per_ald} + CASE WHEN sexe = 'M' THEN 0 ELSE {bands} END + age_q - 1 AS INT) END"
+).format(bands=_BANDS, per_ald=len(S.SEXES) * _BANDS)
+_KEYS_SQL = "array(" + ", ".join(f"'{c}'" for c in S.CELLS) + ")"
+
+
+def with_cell_index(df: DataFrame) -> DataFrame:
+    """Add ``__idx``, the cell position 0..87 (null outside the 88 cells),
+    computed once per row before the 88 conditional sums."""
+    return df.withColumn("__idx", F.expr(_INDEX_SQL))
 
 
-def _complete_cells(partial: Column) -> Column:
-    """Fill the 88 keys, in cell order, from a map holding some of them."""
-    keys = F.array(*[F.lit(c) for c in S.CELLS])
-    values = F.transform(keys, lambda k: F.coalesce(F.element_at(partial, k), F.lit(0).cast("bigint")))
-    return F.map_from_arrays(keys, values)
+def _cell_sums(value: str) -> list[Column]:
+    return [F.expr(f"sum(CASE WHEN __idx = {i} THEN {value} END) AS __c{i}") for i in range(N_CELLS)]
 
 
-def consumption_matrix(cells: DataFrame, cols: LineColumns = CLAIM_LINES) -> DataFrame:
-    """Matrix per (code, price, rate): ambulatory share, mean committed (or,
-    for drugs, reimbursed) amount per unit, total and the 88 cells.
+def _cells_values() -> Column:
+    """The 88 cell sums as an array in cell order."""
+    return F.expr("array(" + ", ".join(f"CAST(coalesce(__c{i}, 0) AS BIGINT)" for i in range(N_CELLS)) + ")")
 
-    Lines with a null flag or an age band outside 1..22 count in ``qt_totale``
-    but in no cell; ``qt_unallocated`` holds them.
+
+def _cells_map() -> Column:
+    return F.map_from_arrays(F.expr(_KEYS_SQL), F.col("__values"))
+
+
+def _cells_total() -> Column:
+    return F.expr(" + ".join(f"CAST(coalesce(__c{i}, 0) AS BIGINT)" for i in range(N_CELLS)))
+
+
+def consumption_matrix(kept: DataFrame, cols: LineColumns = CLAIM_LINES) -> DataFrame:
+    """Matrix per (code, price, rate): ambulatory share, mean committed (for
+    drugs: reimbursed) amount per unit, total and the 88 cells.
+
+    Lines with a null flag or an age band outside 1..22 count in
+    ``qt_totale`` but in no cell; ``qt_unallocated`` holds them.
+    ``montant_rembourse_pre`` is the reimbursed total of the kept lines;
+    ``__values`` repeats the cells as an array in cell order.
     """
-    grouped = cells.groupBy(cols.code, cols.price, cols.rate).agg(
+    grouped = with_cell_index(kept).groupBy(cols.code, cols.price, cols.rate).agg(
         F.sum("qt").alias("qt_totale"),
         F.sum("qt_amb").alias("__qt_amb"),
         F.sum("engage").alias("__engage"),
-        F.sum("remb").alias("__remb"),
-        _cells_map(F.col("qt")).alias("__cells"),
+        F.sum("remb").alias("montant_rembourse_pre"),
+        *_cell_sums("qt"),
     )
-    full = _complete_cells(F.col("__cells"))
+    grouped = grouped.withColumn("__values", _cells_values())
+    qt = F.col("qt_totale")
     return grouped.select(
         cols.code,
         cols.price,
         cols.rate,
-        F.try_divide(F.col("__qt_amb"), F.col("qt_totale")).alias("part_amb"),
-        F.try_divide(F.col("__engage"), F.col("qt_totale")).alias("montant_engage_moy"),
-        F.col("qt_totale").cast("bigint").alias("qt_totale"),
-        (F.col("qt_totale") - F.aggregate(F.map_values(F.col("__cells")), F.lit(0).cast("bigint"), lambda a, v: a + v))
-        .cast("bigint")
-        .alias("qt_unallocated"),
-        full.alias("cells"),
-        F.col("__remb").alias("montant_rembourse_pre"),
+        F.try_divide(F.col("__qt_amb"), qt).alias("part_amb"),
+        F.try_divide(F.col("__engage"), qt).alias("montant_engage_moy"),
+        qt.cast("bigint").alias("qt_totale"),
+        (qt - _cells_total()).cast("bigint").alias("qt_unallocated"),
+        _cells_map().alias("cells"),
+        "montant_rembourse_pre",
+        "__values",
     )
 
 
-def pharmacy_matrix(cells: DataFrame) -> DataFrame:
+def pharmacy_matrix(kept: DataFrame) -> DataFrame:
     """Pharmacy matrix: one row per rate, code 'Pharmacie', with quantity-
     weighted mean price, committed amount per unit and ambulatory share."""
-    # Codes and prices roll up into one row per rate: sum per (rate, cell)
-    # first so each cell key is collected once.
-    per_cell = cells.groupBy("taux_remboursement", *CELL_KEYS).agg(
-        F.sum("qt").alias("qt"),
-        F.sum(F.col("prix_unitaire") * F.col("qt")).alias("price_x_qt"),
-        F.sum("qt_amb").alias("qt_amb"),
-        F.sum("engage").alias("engage"),
-        F.sum("remb").alias("remb"),
-    )
-    grouped = per_cell.groupBy("taux_remboursement").agg(
+    grouped = with_cell_index(kept).groupBy("taux_remboursement").agg(
         F.sum("qt").alias("qt_totale"),
-        F.sum("price_x_qt").alias("__price_x_qt"),
+        F.sum(F.col("prix_unitaire") * F.col("qt")).alias("__price_x_qt"),
         F.sum("qt_amb").alias("__qt_amb"),
         F.sum("engage").alias("__engage"),
-        F.sum("remb").alias("__remb"),
-        _cells_map(F.col("qt")).alias("__cells"),
+        F.sum("remb").alias("montant_rembourse_pre"),
+        *_cell_sums("qt"),
     )
+    grouped = grouped.withColumn("__values", _cells_values())
     qt = F.col("qt_totale")
     return grouped.select(
         F.lit(S.PHARMACY_LABEL).alias("code_acte"),
@@ -196,78 +224,70 @@ def pharmacy_matrix(cells: DataFrame) -> DataFrame:
         F.try_divide(F.col("__engage"), qt).alias("prix_engage_moy"),
         F.try_divide(F.col("__qt_amb"), qt).alias("part_amb_moy"),
         qt.cast("bigint").alias("qt_totale"),
-        (qt - F.aggregate(F.map_values(F.col("__cells")), F.lit(0).cast("bigint"), lambda a, v: a + v))
-        .cast("bigint")
-        .alias("qt_unallocated"),
-        _complete_cells(F.col("__cells")).alias("cells"),
-        F.col("__remb").alias("montant_rembourse_pre"),
+        (qt - _cells_total()).cast("bigint").alias("qt_unallocated"),
+        _cells_map().alias("cells"),
+        "montant_rembourse_pre",
+        "__values",
     )
 
 
-def cell_dimension(spark) -> DataFrame:
-    """The 88 cells as rows (cell, is_ALD, sexe, age_q), in cell order."""
-    rows = [
-        F.struct(
-            F.lit(f"{a}_{s}_{b}").alias("cell"),
-            F.lit(a).alias("is_ALD"),
-            F.lit(s).alias("sexe"),
-            F.lit(b).cast("bigint").alias("age_q"),
-        )
-        for a in S.ALD_VALUES
-        for s in S.SEXES
-        for b in S.AGE_BANDS
-    ]
-    return spark.range(1).select(F.inline(F.array(*rows)))
-
-
-def exposure_from_counts(counts: DataFrame) -> DataFrame:
-    """88 rows (cell, is_ALD, sexe, age_q, n) from per-cell counts ``n``;
-    cells without rows get 0. Rows outside the 88 cells count nowhere."""
-    valid = counts.filter(is_valid_cell(F.col("is_ALD"), F.col("sexe"), F.col("age_q")))
-    dim = cell_dimension(counts.sparkSession)
-    # The counted side holds at most 88 rows once filtered: a proven bound.
-    return (
-        dim.join(F.broadcast(valid), CELL_KEYS, "left")
-        .select("cell", "is_ALD", "sexe", "age_q", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"))
+def exposure_row(counts: DataFrame, value: str) -> DataFrame:
+    """One row of 88 columns ``__e{i}``: the sum of ``value`` per cell.
+
+    Rows are summed per cell index first, so the 88 conditional sums run over
+    at most 89 rows.
+    """
+    per_cell = with_cell_index(counts).groupBy("__idx").agg(F.sum(value).alias("__n"))
+    return per_cell.agg(
+        *[
+            F.expr(f"CAST(coalesce(sum(CASE WHEN __idx = {i} THEN __n END), 0) AS BIGINT) AS __e{i}")
+            for i in range(N_CELLS)
+        ]
     )
 
 
-def line_exposure(lines: DataFrame, members_with_flags: DataFrame, person_col: str) -> DataFrame:
-    """Exposure = joined line rows per cell (lines, not persons).
+def exposure_rows(row: DataFrame) -> DataFrame:
+    """The 88 rows (cell, is_ALD, sexe, age_q, n) of an exposure row."""
+    cells = ((a, s, b) for a in S.ALD_VALUES for s in S.SEXES for b in S.AGE_BANDS)
+    entries = ", ".join(
+        f"struct('{a}_{s}_{b}' AS cell, {a} AS is_ALD, '{s}' AS sexe, CAST({b} AS BIGINT) AS age_q, __e{i} AS n)"
+        for i, (a, s, b) in enumerate(cells)
+    )
+    return row.selectExpr(f"inline(array({entries}))")
+
 
-    Lines are counted per person first, so the join carries one row per
-    person whatever their number of lines.
-    """
-    per_person = lines.groupBy(person_col).agg(F.count(F.lit(1)).alias("__lines"))
-    m = _member_cells(members_with_flags)
-    joined = per_person.join(m, per_person[person_col] == m["__person"], "inner")
-    counts = joined.groupBy(*CELL_KEYS).agg(F.sum("__lines").alias("n"))
-    return exposure_from_counts(counts)
+def line_exposure(joined: DataFrame) -> DataFrame:
+    """Exposure row from the member-joined line aggregates: joined line rows
+    per cell (lines, not persons)."""
+    return exposure_row(joined, "n_lines")
 
 
 def member_exposure(members_with_flags: DataFrame) -> DataFrame:
-    """Exposure = member rows per cell (repeated member rows count each time)."""
-    counts = members_with_flags.groupBy(*CELL_KEYS).agg(F.count(F.lit(1)).alias("n"))
-    return exposure_from_counts(counts)
+    """Exposure row of member rows per cell (repeated rows count each time)."""
+    return exposure_row(members_with_flags.withColumn("__one", F.lit(1)), "__one")
 
 
 def frequency(matrix: DataFrame, exposure: DataFrame) -> DataFrame:
     """Scale every cell of a matrix to a frequency per thousand exposed:
     1000 x value / exposure of the cell, 0 when the exposure is 0.
 
-    The 88 exposures travel as one broadcast map row.
+    ``exposure`` is a one-row frame of 88 sums, broadcast to every row. A
+    matrix built here carries its cells as an ordered array (``__values``);
+    any other matrix is read through its map keys.
     """
-    exp_map = exposure.agg(F.map_from_entries(F.collect_list(F.struct("cell", "n"))).alias("__exposure"))
-    scaled = F.transform_values(
-        F.col("cells"),
-        lambda k, v: F.when(
-            F.coalesce(F.element_at(F.col("__exposure"), k), F.lit(0)) == 0, F.lit(0.0)
-        ).otherwise(F.lit(1000.0) * v / F.element_at(F.col("__exposure"), k)),
+    if "__values" in matrix.columns:
+        cell = [f"__values[{i}]" for i in range(N_CELLS)]
+    else:
+        cell = [f"cells['{k}']" for k in S.CELLS]
+    values = ", ".join(
+        f"CASE WHEN __e{i} = 0 THEN CAST(0 AS DOUBLE) ELSE 1000.0D * {cell[i]} / __e{i} END"
+        for i in range(N_CELLS)
     )
+    scaled = F.expr(f"map_from_arrays({_KEYS_SQL}, array({values}))")
     return (
-        matrix.crossJoin(F.broadcast(exp_map))  # one row of at most 88 entries
+        matrix.crossJoin(F.broadcast(exposure))  # one row
         .withColumn("cells", scaled)
-        .drop("__exposure", "qt_unallocated", "montant_rembourse_pre")
+        .drop(*[f"__e{i}" for i in range(N_CELLS)], "qt_unallocated", "montant_rembourse_pre", "__values")
     )
 
 
@@ -275,11 +295,10 @@ def reconcile(matrix: DataFrame, price_col: str, rate_col: str) -> DataFrame:
     """One row beside a matrix: reimbursed total of the kept lines versus the
     total implied by the matrix (price x rate x quantity), and the quantity
     split between cells and unallocated."""
-    cells_total = F.aggregate(F.map_values(F.col("cells")), F.lit(0).cast("bigint"), lambda a, v: a + v)
     return matrix.agg(
         F.sum("montant_rembourse_pre").alias("montant_rembourse_pre"),
         F.sum(F.col(price_col) * F.col(rate_col) * F.col("qt_totale")).alias("montant_rembourse_post"),
         F.sum("qt_totale").cast("bigint").alias("qt_totale"),
-        F.sum(cells_total).cast("bigint").alias("qt_cells"),
+        F.sum(F.col("qt_totale") - F.col("qt_unallocated")).cast("bigint").alias("qt_cells"),
         F.sum("qt_unallocated").cast("bigint").alias("qt_unallocated"),
     )

@@ -211,27 +211,27 @@ def consumption_cells(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def consumption_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Non-pharmacy matrix per act, price and rate with 88 cells."""
-    return Extracts(spark, source_dir).act_matrix.drop("montant_rembourse_pre")
+    return Extracts(spark, source_dir).act_matrix.drop("montant_rembourse_pre", "__values")
 
 
 def pharmacy_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pharmacy matrix, one row per reimbursement rate, with 88 cells."""
-    return Extracts(spark, source_dir).pharmacy_matrix.drop("montant_rembourse_pre")
+    return Extracts(spark, source_dir).pharmacy_matrix.drop("montant_rembourse_pre", "__values")
 
 
 def drug_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Drug matrix per drug code, price and rate with 88 cells."""
-    return Extracts(spark, source_dir).drug_matrix.drop("montant_rembourse_pre")
+    return Extracts(spark, source_dir).drug_matrix.drop("montant_rembourse_pre", "__values")
 
 
 def category_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
     """Joined claim rows in each of the 88 cells."""
-    return Extracts(spark, source_dir).claim_exposure
+    return consumption.exposure_rows(Extracts(spark, source_dir).claim_exposure)
 
 
 def category_exposure_members(spark: SparkSession, source_dir: str) -> DataFrame:
     """Member rows in each of the 88 cells."""
-    return consumption.member_exposure(Extracts(spark, source_dir).members_ald)
+    return consumption.exposure_rows(consumption.member_exposure(Extracts(spark, source_dir).members_ald))
 
 
 def consumption_frequency(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from carestats import INVENTORY_YEAR
@@ -16,6 +17,14 @@ from carestats.operators import agreements, claims, consumption, joins, members,
 from carestats.sources import extracts
 
 
+def _shared(df: DataFrame) -> DataFrame:
+    """Keep ``df`` once computed: the mean rate, the exposures and the
+    matrices read different columns of the same aggregate, so without it each
+    branch would scan and aggregate the line table again. Memory and disk:
+    lost blocks are recomputed from the lineage."""
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 class Extracts:
     """Typed and prepared frames of the four extracts in ``source_dir``."""
 
@@ -83,35 +92,56 @@ class Extracts:
     def drugs_members(self) -> DataFrame:
         return joins.attach_members(self.prepared_drugs, self.members_ald, "id_beneficiaire_m")
 
-    # consumption
+    # consumption: one pre-aggregate and one member join per kind of line
     @cached_property
-    def act_cells(self) -> DataFrame:
-        return consumption.consumption_cells(self.prepared_claims, self.members_ald, consumption.CLAIM_LINES, False)
+    def claim_lines(self) -> DataFrame:
+        """Cut-off claims per (person, code, price, raw rate, kept); the rate
+        unit is applied after the join, from the same aggregate."""
+        lines = claims.effective_quantity(self.claims_cutoff)
+        return _shared(consumption.lines_per_person(lines, consumption.CLAIM_LINES))
+
+    @cached_property
+    def drug_lines(self) -> DataFrame:
+        lines = self.typed_drugs.withColumn("quantite_calcule", self.typed_drugs["quantite_medic"])
+        return _shared(consumption.lines_per_person(lines, consumption.DRUG_LINES))
 
     @cached_property
-    def pharmacy_cells(self) -> DataFrame:
-        return consumption.consumption_cells(self.prepared_claims, self.members_ald, consumption.CLAIM_LINES, True)
+    def claims_joined(self) -> DataFrame:
+        return consumption.with_members(self.claim_lines, self.members_ald, consumption.CLAIM_LINES)
 
     @cached_property
-    def drug_cells(self) -> DataFrame:
-        return consumption.consumption_cells(self.prepared_drugs, self.members_ald, consumption.DRUG_LINES, None)
+    def drugs_joined(self) -> DataFrame:
+        return consumption.with_members(self.drug_lines, self.members_ald, consumption.DRUG_LINES)
+
+    def _kept(self, kind: str, pharmacy: bool | None) -> DataFrame:
+        joined, lines, cols = (
+            (self.claims_joined, self.claim_lines, consumption.CLAIM_LINES)
+            if kind == "claims"
+            else (self.drugs_joined, self.drug_lines, consumption.DRUG_LINES)
+        )
+        return consumption.kept_lines(joined, lines, cols, pharmacy)
+
+    @cached_property
+    def act_cells(self) -> DataFrame:
+        return consumption.consumption_cells(self._kept("claims", False), consumption.CLAIM_LINES)
 
     @cached_property
     def act_matrix(self) -> DataFrame:
-        return consumption.consumption_matrix(self.act_cells, consumption.CLAIM_LINES)
+        return consumption.consumption_matrix(self._kept("claims", False), consumption.CLAIM_LINES)
 
     @cached_property
     def pharmacy_matrix(self) -> DataFrame:
-        return consumption.pharmacy_matrix(self.pharmacy_cells)
+        return consumption.pharmacy_matrix(self._kept("claims", True))
 
     @cached_property
     def drug_matrix(self) -> DataFrame:
-        return consumption.consumption_matrix(self.drug_cells, consumption.DRUG_LINES)
+        return consumption.consumption_matrix(self._kept("drugs", None), consumption.DRUG_LINES)
 
     @cached_property
     def claim_exposure(self) -> DataFrame:
-        return consumption.line_exposure(self.prepared_claims, self.members_ald, "id_beneficiaire_c")
+        """One row of 88 exposures: joined claim rows per cell."""
+        return consumption.line_exposure(self.claims_joined)
 
     @cached_property
     def drug_exposure(self) -> DataFrame:
-        return consumption.line_exposure(self.prepared_drugs, self.members_ald, "id_beneficiaire_m")
+        return consumption.line_exposure(self.drugs_joined)

@@ -42,6 +42,24 @@ def claims_cutoff(typed: DataFrame, year: int = INVENTORY_YEAR) -> DataFrame:
     return with_claim_years(out)
 
 
+def raw_cutoff_prefilter(raw: DataFrame, year: int = INVENTORY_YEAR) -> DataFrame:
+    """Filter raw claim lines with a test the parquet reader can apply to its
+    row-group statistics: every stage date, as yyyyMMdd text, is below the
+    text of the next year.
+
+    It keeps every line ``claims_cutoff`` keeps (a valid date of ``year`` or
+    before sorts below it, blanks before the digits too), so it only skips
+    data early; the exact cut-off still runs after typing.
+    """
+    bound = str(year + 1)
+    cond = None
+    for stage in CUTOFF_STAGES:
+        if stage in raw.columns:
+            c = F.col(stage) < F.lit(bound)
+            cond = c if cond is None else cond & c
+    return raw.filter(cond) if cond is not None else raw
+
+
 def late_claim_rates(typed: DataFrame, year: int = INVENTORY_YEAR) -> DataFrame:
     """One row: lines of the year not yet received, and received but not yet
     settled, as shares of the lines cared for in the year (one pass)."""

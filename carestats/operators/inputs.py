@@ -11,9 +11,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carestats import schema as S
+from carestats.operators.generic import require_columns
 
 AGE = "age_corr"
 
+# Columns each input needs from the prepared members (checked before any plan is built).
+REQUIRED = {
+    "active_headcount": [AGE, "sexe", "adherent_actif", "assiette_cotisation_annualisee"],
+    "retired_headcount": [AGE, "sexe", "adherent_retraite", "assiette_cotisation"],
+    "survivor_headcount": [AGE, "sexe", "adherent_conjoint_survivant", "assiette_cotisation"],
+    "dormant_headcount": [AGE, "sexe"],
+    "new_actives": [AGE, "sexe", "adherent_nvx_actif", "assiette_cotisation"],
+    "activity_density": [AGE, "sexe", "adherent_ancien_actif", "nombre_mois"],
+    "child_sex_ratio": [AGE, "sexe", "type_beneficiaire"],
+    "ald_prevalence": [AGE, "sexe", "is_ALD"],
+    "base_distribution_actives": [AGE, "sexe", "adherent_actif", "assiette_cotisation"],
+    "base_distribution_pensioners": [AGE, "sexe", "adherent_retraite", "adherent_conjoint_survivant", "assiette_cotisation"],
+}
+
 
 def _known() -> Column:
     return F.col(AGE).isNotNull() & F.col("sexe").isNotNull()
@@ -55,6 +70,7 @@ def headcount(
 
 def active_headcount(prepared: DataFrame) -> DataFrame:
     """Active contributors: headcount and mean annualised salary."""
+    require_columns(prepared, REQUIRED["active_headcount"], "active headcount")
     return headcount(
         prepared, F.col("adherent_actif") == 1, "effectifs_actifs_cotisants",
         "salaire_moyen", "assiette_cotisation_annualisee",
@@ -63,6 +79,7 @@ def active_headcount(prepared: DataFrame) -> DataFrame:
 
 def retired_headcount(prepared: DataFrame) -> DataFrame:
     """Retired and invalid holders: headcount and mean pension."""
+    require_columns(prepared, REQUIRED["retired_headcount"], "retired headcount")
     return headcount(
         prepared, F.col("adherent_retraite") == 1, "effectifs_retraites",
         "pension_moyenne", "assiette_cotisation",
@@ -71,6 +88,7 @@ def retired_headcount(prepared: DataFrame) -> DataFrame:
 
 def survivor_headcount(prepared: DataFrame) -> DataFrame:
     """Surviving spouses: headcount and mean pension."""
+    require_columns(prepared, REQUIRED["survivor_headcount"], "survivor headcount")
     return headcount(
         prepared, F.col("adherent_conjoint_survivant") == 1, "effectifs_conjoints_survivants",
         "pension_moyenne", "assiette_cotisation",
@@ -79,6 +97,7 @@ def survivor_headcount(prepared: DataFrame) -> DataFrame:
 
 def dormant_headcount(prepared: DataFrame) -> DataFrame:
     """The whole member base (dormant input): headcount only."""
+    require_columns(prepared, REQUIRED["dormant_headcount"], "dormant headcount")
     return headcount(prepared, None, "effectifs_dormants")
 
 
@@ -86,6 +105,7 @@ def new_actives(prepared: DataFrame, age_min: int = 18, age_max: int = 65) -> Da
     """Members who joined as active contributors in the year, aged
     ``age_min``..``age_max``: headcount (unknown sex spread pro rata), weight
     (shares summing to 1) and mean raw base."""
+    require_columns(prepared, REQUIRED["new_actives"], "new actives")
     pop = prepared.filter((F.col("adherent_nvx_actif") == 1) & F.col(AGE).between(age_min, age_max))
     grouped = pop.groupBy(F.col(AGE).alias("age"), "sexe").agg(
         F.count(F.lit(1)).alias("n"), F.avg("assiette_cotisation").alias("salaire_moyen")
@@ -111,6 +131,7 @@ def new_actives(prepared: DataFrame, age_min: int = 18, age_max: int = 65) -> Da
 
 def activity_density(prepared: DataFrame) -> DataFrame:
     """Former active contributors: mean share of the year worked (months / 12)."""
+    require_columns(prepared, REQUIRED["activity_density"], "activity density")
     pop = prepared.filter((F.col("adherent_ancien_actif") == 1) & _known())
     return pop.groupBy(F.col(AGE).alias("age"), "sexe").agg(
         F.avg(F.col("nombre_mois") / 12).alias("densite_travail")
@@ -120,6 +141,7 @@ def activity_density(prepared: DataFrame) -> DataFrame:
 def child_sex_ratio(prepared: DataFrame) -> DataFrame:
     """Share of boys among children (type Enfant) by age; unknown sex stays
     in the denominator."""
+    require_columns(prepared, REQUIRED["child_sex_ratio"], "child sex ratio")
     pop = prepared.filter((F.col("type_beneficiaire") == S.CHILD) & F.col(AGE).isNotNull())
     return pop.groupBy(F.col(AGE).alias("age")).agg(
         F.count_if(F.col("sexe") == "M").alias("N_H"),
@@ -134,6 +156,7 @@ def ald_prevalence(members_flags: DataFrame, unmatched: DataFrame) -> DataFrame:
     with n_unmatched and n_right) are spread over the groups pro rata of
     their flagged members.
     """
+    require_columns(members_flags, REQUIRED["ald_prevalence"], "ald prevalence")
     grouped = members_flags.filter(_known()).groupBy(F.col(AGE).alias("age"), "sexe").agg(
         F.count_if(F.col("is_ALD") == 1).alias("__n1"),
         F.count_if(F.col("is_ALD") == 0).alias("N_NALD"),
@@ -175,10 +198,12 @@ def base_distribution(prepared: DataFrame, population: Column, bucket_name: str)
 
 
 def base_distribution_actives(prepared: DataFrame) -> DataFrame:
+    require_columns(prepared, REQUIRED["base_distribution_actives"], "base distribution actives")
     return base_distribution(prepared, F.col("adherent_actif") == 1, "r_assiette")
 
 
 def base_distribution_pensioners(prepared: DataFrame) -> DataFrame:
+    require_columns(prepared, REQUIRED["base_distribution_pensioners"], "base distribution pensioners")
     pop = (F.col("adherent_retraite") == 1) | (F.col("adherent_conjoint_survivant") == 1)
     return base_distribution(prepared, pop, "r_pension")
 

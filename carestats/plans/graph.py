@@ -19,9 +19,9 @@ from carestats.sources import extracts
 
 def _shared(df: DataFrame) -> DataFrame:
     """Keep ``df`` once computed: the mean rate, the exposures and the
-    matrices read different columns of the same aggregate, so without it each
-    branch would scan and aggregate the line table again. Memory and disk:
-    lost blocks are recomputed from the lineage."""
+    matrices read different columns of the same aggregates, so without it
+    each branch would scan, aggregate and join the line table again. Memory
+    and disk: lost blocks are recomputed from the lineage."""
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
@@ -74,7 +74,8 @@ class Extracts:
     # claims and drugs
     @cached_property
     def claims_cutoff(self) -> DataFrame:
-        return claims.claims_cutoff(self.typed_claims, self.year)
+        raw = claims.raw_cutoff_prefilter(extracts.read_claims(self.spark, self.source_dir), self.year)
+        return claims.claims_cutoff(typed.typed_claims(raw), self.year)
 
     @cached_property
     def prepared_claims(self) -> DataFrame:
@@ -107,11 +108,11 @@ class Extracts:
 
     @cached_property
     def claims_joined(self) -> DataFrame:
-        return consumption.with_members(self.claim_lines, self.members_ald, consumption.CLAIM_LINES)
+        return _shared(consumption.with_members(self.claim_lines, self.members_ald, consumption.CLAIM_LINES))
 
     @cached_property
     def drugs_joined(self) -> DataFrame:
-        return consumption.with_members(self.drug_lines, self.members_ald, consumption.DRUG_LINES)
+        return _shared(consumption.with_members(self.drug_lines, self.members_ald, consumption.DRUG_LINES))
 
     def _kept(self, kind: str, pharmacy: bool | None) -> DataFrame:
         joined, lines, cols = (

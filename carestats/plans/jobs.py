@@ -8,6 +8,9 @@ this run wrote (which also cuts the lineage of later steps).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +23,19 @@ from carestats.session import new_run_dir
 from carestats.sources.delimited import write_delimited
 
 
+PARALLEL_WRITES = 4
+"""Independent outputs written at the same time: Spark runs jobs submitted
+from several driver threads side by side, which fills the cluster when each
+output alone needs few tasks."""
+
+
+def _run_all(tasks: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+    """Run independent write steps concurrently; return their read-back frames."""
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def _write_parquet(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -248,10 +264,16 @@ def freeze_prepared(x: Extracts, run_dir: str) -> Extracts:
     ``run_dir`` and make ``x`` read them back: every later output starts from
     these tables instead of recomputing the preparation."""
     x.run_dir = run_dir
-    x.prepared_members = _write_parquet(x.prepared_members, f"{run_dir}/prepared/members")
-    x.ald_flag = _write_parquet(x.ald_flag, f"{run_dir}/prepared/ald_flag")
-    x.prepared_claims = _write_parquet(x.prepared_claims, f"{run_dir}/prepared/claims")
-    x.prepared_drugs = _write_parquet(x.prepared_drugs, f"{run_dir}/prepared/drugs")
+    frozen = _run_all(
+        {
+            "prepared_members": lambda: _write_parquet(x.prepared_members, f"{run_dir}/prepared/members"),
+            "ald_flag": lambda: _write_parquet(x.ald_flag, f"{run_dir}/prepared/ald_flag"),
+            "claims_cutoff": lambda: _write_parquet(x.claims_cutoff, f"{run_dir}/prepared/claims_cutoff"),
+            "typed_drugs": lambda: _write_parquet(x.typed_drugs, f"{run_dir}/prepared/drugs"),
+        }
+    )
+    for name, df in frozen.items():
+        setattr(x, name, df)
     return x
 
 
@@ -265,18 +287,20 @@ def actuarial_inputs_run(
     """
     x = freeze_prepared(Extracts(spark, source_dir, year), new_run_dir(spark, "actuarial_inputs", output_dir))
     run = x.run_dir
-    written = {
-        "population_inputs_export": write_population_inputs(x, f"{run}/population_inputs_export"),
-        "age_sex_table_export": _write_text(age_sex_table(x), f"{run}/age_sex_table_export"),
-        "distribution_export": write_distributions(x, f"{run}/distribution_export"),
-        "consumption_frequency_export": write_frequencies(x, f"{run}/consumption_frequency_export"),
-        "drug_frequency_export": write_drug_frequency(x, f"{run}/drug_frequency_export"),
-        "unmatched_ald": _write_text(x.unmatched_ald, f"{run}/unmatched_ald"),
-        "unmatched_claims": _write_text(_unmatched_claims(x), f"{run}/unmatched_claims"),
-        "late_claim_rates": _write_text(claim_ops.late_claim_rates(x.typed_claims, year), f"{run}/late_claim_rates"),
+    recon = _reconciliations(x)
+    tasks = {
+        "population_inputs_export": lambda: write_population_inputs(x, f"{run}/population_inputs_export"),
+        "age_sex_table_export": lambda: _write_text(age_sex_table(x), f"{run}/age_sex_table_export"),
+        "distribution_export": lambda: write_distributions(x, f"{run}/distribution_export"),
+        "consumption_frequency_export": lambda: write_frequencies(x, f"{run}/consumption_frequency_export"),
+        "drug_frequency_export": lambda: write_drug_frequency(x, f"{run}/drug_frequency_export"),
+        "unmatched_ald": lambda: _write_text(x.unmatched_ald, f"{run}/unmatched_ald"),
+        "unmatched_claims": lambda: _write_text(_unmatched_claims(x), f"{run}/unmatched_claims"),
+        "late_claim_rates": lambda: _write_text(claim_ops.late_claim_rates(x.typed_claims, year), f"{run}/late_claim_rates"),
     }
-    for name, df in _reconciliations(x).items():
-        written[name] = _write_text(df, f"{run}/{name}")
+    for name in recon:
+        tasks[name] = lambda name=name: _write_text(recon[name], f"{run}/{name}")
+    written = _run_all(tasks)
     counts = None
     for name, df in written.items():
         part = df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("output_name"), "n_rows")

@@ -7,7 +7,8 @@ code may hold a large share of the lines:
 1. lines are aggregated per (person, code, price, raw rate, kept) with
    map-side partial aggregation, so a very active person becomes a few rows
    before any shuffle; the aggregate also carries line counts and rate sums;
-2. that aggregate is joined once to the members (sex, age band, flag);
+2. that aggregate is joined once to the members (sex, age band, flag),
+   themselves counted per (person, cell) so copies of a person collapse;
 3. the mean rate (which decides the rate unit), the exposures and every
    matrix are aggregates of this one join, so the line table is read once
    and its shuffle is reused by every branch;
@@ -99,11 +100,28 @@ def lines_per_person(lines: DataFrame, cols: LineColumns) -> DataFrame:
 
 
 def with_members(per_person: DataFrame, members_with_flags: DataFrame, cols: LineColumns) -> DataFrame:
-    """Per-person line aggregates joined to members (a person present twice
-    among members counts twice). Lines of unknown persons drop out: they
-    belong to no cell."""
-    m = members_with_flags.select(F.col(MEMBER_KEY).alias("__person"), *CELL_KEYS)
-    return per_person.join(m, per_person[cols.person] == m["__person"], "inner").drop("__person")
+    """Per-person line aggregates joined to members.
+
+    A person present k times among the members counts k times. Members are
+    first counted per (person, cell), so repeated member rows — however
+    many copies of one person there are — become one row with a
+    multiplicity, and the join stays one-to-few; the line measures are
+    multiplied by it. Lines of unknown persons drop out: they belong to no
+    cell.
+    """
+    m = members_with_flags.groupBy(F.col(MEMBER_KEY).alias("__person"), *CELL_KEYS).agg(
+        F.count(F.lit(1)).alias("__mult")
+    )
+    joined = per_person.join(m, per_person[cols.person] == m["__person"], "inner")
+    mult = F.col("__mult")
+    return joined.select(
+        cols.person, cols.code, cols.price, cols.rate, "kept", *CELL_KEYS,
+        (F.col("n_lines") * mult).alias("n_lines"),
+        (F.col("qt") * mult).alias("qt"),
+        (F.col("qt_amb") * mult).alias("qt_amb"),
+        (F.col("engage") * mult).alias("engage"),
+        (F.col("remb") * mult).alias("remb"),
+    )
 
 
 def mean_rate(per_person: DataFrame) -> DataFrame:

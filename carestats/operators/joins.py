@@ -17,10 +17,25 @@ ALD_KEY = "id_beneficiaire_ald"
 
 def join_members_flags(members: DataFrame, flags: DataFrame, how: str = "left") -> DataFrame:
     """Join prepared members and agreement flags keeping both keys
-    (``how`` = left, right or full). Null flags are left as they are."""
+    (``how`` = left, right or full). Null flags are left as they are.
+
+    Copies of one person may hold a large share of the member rows. Adaptive
+    execution splits such a hot key on the member side of an inner or left
+    join, but not in a full or right join, so those are written as an
+    inner or left join plus the flags no member matches (an anti-join
+    against the distinct member ids, which collapse copies map-side).
+    """
     if how not in ("left", "right", "full"):
         raise ValueError(f"unsupported join type {how!r}")
-    return members.join(flags, members[MEMBER_KEY] == flags[ALD_KEY], how)
+    on = members[MEMBER_KEY] == flags[ALD_KEY]
+    if how == "left":
+        return members.join(flags, on, "left")
+    matched = members.join(flags, on, "inner" if how == "right" else "left")
+    known = members.select(F.col(MEMBER_KEY).alias("__known")).distinct()
+    unmatched = flags.join(known, flags[ALD_KEY] == known["__known"], "left_anti")
+    for field in members.schema.fields:
+        unmatched = unmatched.withColumn(field.name, F.lit(None).cast(field.dataType))
+    return matched.unionByName(unmatched.select(*matched.columns))
 
 
 def members_ald(members: DataFrame, flags: DataFrame) -> DataFrame:
@@ -55,7 +70,8 @@ def unmatched_claims(
     n_rows = lines matching no member; n_ids = their distinct persons;
     n_member_rows = member rows; share = n_ids / n_member_rows.
     """
-    unknown = claims.join(members, claims[person_col] == members[MEMBER_KEY], "left_anti")
+    known = members.select(F.col(MEMBER_KEY).alias("__known")).distinct()
+    unknown = claims.join(known, claims[person_col] == known["__known"], "left_anti")
     stats = unknown.agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct(F.col(person_col)).alias("n_ids"),

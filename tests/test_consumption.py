@@ -117,3 +117,43 @@ def test_drug_matrix_totals_match_join(spark, sf0001):
             total += r["quantite_calcule"]
     got = sum(r.qt_totale for r in catalog.drug_matrix(spark, sf0001).collect())
     assert got == total
+
+
+def test_hot_person_with_copies_counts_every_pair(spark):
+    """One person with many member copies and many lines (made-up rows):
+    every line counts once per copy, in the matrix and in the exposure."""
+    from carestats.operators import consumption as C
+
+    copies, lines = 40, 300
+    members = spark.createDataFrame(
+        [("HOT", 0, "F", 8)] * copies + [("B2", 1, "M", 3), ("B3", None, "M", 3)],
+        "id_beneficiaire string, is_ALD int, sexe string, age_q long",
+    )
+    rows = [("HOT", "CNS", 25.0, 70.0, 2, "Ambulatoire", 30.0, 17.5)] * lines
+    rows += [("B2", "CNS", 25.0, 70.0, 1, "Hospitalisation", None, 17.5), ("B3", "CNS", 25.0, 70.0, 5, None, 1.0, 1.0)]
+    rows += [("NOBODY", "CNS", 25.0, 70.0, 1, None, 1.0, 1.0), ("B2", "PH1", 5.0, 65.0, 3, None, 1.0, 1.0)]
+    claims = spark.createDataFrame(
+        rows,
+        "id_beneficiaire_c string, code_acte string, prix_unitaire double, taux_remboursement double, "
+        "quantite_calcule int, type_acte string, montant_engage double, montant_rembourse double",
+    ).withColumn("quantite", spark_col("quantite_calcule"))
+    per_person = C.lines_per_person(claims, C.CLAIM_LINES)
+    joined = C.with_members(per_person, members, C.CLAIM_LINES)
+    kept = C.kept_lines(joined, per_person, C.CLAIM_LINES, False)
+    matrix = {r.code_acte: r for r in C.consumption_matrix(kept).collect()}
+    row = matrix["CNS"]
+    assert row.taux_remboursement == 0.7
+    assert row.qt_totale == copies * lines * 2 + 1 + 5
+    assert row.cells["0_F_8"] == copies * lines * 2 and row.cells["1_M_3"] == 1
+    assert row.qt_unallocated == 5  # the flag of B3 is unknown
+    assert abs(row.part_amb - copies * lines * 2 / row.qt_totale) < 1e-12
+    assert abs(row.montant_engage_moy - (copies * lines * 30.0 + 1.0) / row.qt_totale) < 1e-9
+    exposure = C.line_exposure(joined).first()
+    assert exposure["__e29"] == copies * lines  # cell 0_F_8
+    assert exposure["__e46"] == 2  # cell 1_M_3: one CNS and one pharmacy line
+
+
+def spark_col(name):
+    from pyspark.sql import functions as F
+
+    return F.col(name)

@@ -18,7 +18,7 @@ def _year_col(date_col: str) -> str:
 
 
 def with_claim_years(claims: DataFrame) -> DataFrame:
-    return claims.withColumns({_year_col(c): F.year(c) for c in CLAIM_DATES})
+    return claims.withColumns({_year_col(c): F.year(c) for c in CLAIM_DATES if c in claims.columns})
 
 
 def _reached(stage: str, year: int) -> Column:
@@ -63,9 +63,11 @@ def raw_cutoff_prefilter(raw: DataFrame, year: int = INVENTORY_YEAR) -> DataFram
 def late_claim_rates(typed: DataFrame, year: int = INVENTORY_YEAR) -> DataFrame:
     """One row: lines of the year not yet received, and received but not yet
     settled, as shares of the lines cared for in the year (one pass)."""
+    # A missing stage column is skipped: each count chains from the last
+    # stage that exists, so a missing reception date gives no negative rate.
     care = _reached("date_debut_soin", year)
-    recep = care & _reached("date_reception", year)
-    liq = recep & _reached("date_liquidation", year)
+    recep = care & _reached("date_reception", year) if "date_reception" in typed.columns else care
+    liq = recep & _reached("date_liquidation", year) if "date_liquidation" in typed.columns else recep
     counts = typed.agg(
         F.count(F.lit(1)).alias("Base_initiale"),
         F.count_if(care).alias("n_care"),

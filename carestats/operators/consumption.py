@@ -78,21 +78,27 @@ def unit_rate(rate: Column, mean_rate: Column) -> Column:
     return F.when(scaled > 1, F.lit(1.0)).otherwise(scaled)
 
 
-def lines_per_person(lines: DataFrame, cols: LineColumns) -> DataFrame:
+def lines_per_person(lines: DataFrame, cols: LineColumns, default_ambulatory_share: float = 1.0) -> DataFrame:
     """Lines aggregated per (person, code, price, raw rate, kept).
 
     ``kept``: price, quantity and rate above 0 (a rate is positive on either
     scale). The measures keep the sums the matrices, the exposures and the
     mean rate need; raw rates are kept so the unit can be fixed afterwards.
+    Without an act-type column, ``default_ambulatory_share`` of each line's
+    quantity counts as ambulatory.
     """
     price, rate, q = F.col(cols.price), F.col(cols.rate), F.col(cols.quantity)
     kept = F.coalesce((price > 0) & (q > 0) & (rate > 0), F.lit(False))
     qc = F.col(cols.quantity_calc)
+    if cols.act_type in lines.columns:
+        ambulatory = F.when(F.col(cols.act_type) == S.AMBULATORY, qc).otherwise(0)
+    else:
+        ambulatory = qc * F.lit(float(default_ambulatory_share))
     return lines.groupBy(cols.person, cols.code, cols.price, cols.rate, kept.alias("kept")).agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.sum(qc).alias("qt"),
-        F.sum(F.when(F.col(cols.act_type) == S.AMBULATORY, qc).otherwise(0)).alias("qt_amb"),
-        F.sum(cols.engaged).alias("engage"),
+        F.sum(ambulatory).alias("qt_amb"),
+        F.sum(cols.engaged if cols.engaged in lines.columns else cols.reimbursed).alias("engage"),
         F.sum(cols.reimbursed).alias("remb"),
         F.sum(rate).alias("rate_sum"),
         F.count(rate).alias("rate_n"),

@@ -1,5 +1,6 @@
 """Whole jobs: read the extracts, prepare them, compute the inputs and write
-them. Each job takes the folder of extracts and an optional output folder;
+them. Text outputs are sorted by their keys when written (a sort only at the
+output boundary, on small result tables). Each job takes the folder of extracts and an optional output folder;
 without one it writes under the session's shared checkpoint folder. Every run
 writes into a fresh folder of its own, so a rerun replaces nothing in place
 and never appends to an earlier run; the DataFrame returned reads back what
@@ -117,7 +118,7 @@ def population_table(prepared: DataFrame) -> DataFrame:
 
 def write_population_inputs(x: Extracts, path: str) -> DataFrame:
     """One ';'-separated file per input (a folder per ``input_name``)."""
-    table = population_table(x.prepared_members)
+    table = population_table(x.prepared_members).orderBy("input_name", "age")
     table.write.mode("errorifexists").partitionBy("input_name").option("header", True).option("sep", ";").csv(path)
     spark = x.spark
     return spark.read.schema(table.schema).option("header", True).option("sep", ";").csv(path).select(*table.columns)
@@ -157,7 +158,7 @@ def age_sex_table_export(
 ) -> DataFrame:
     """Join members with agreement flags and write the age-sex table."""
     out = new_run_dir(spark, "age_sex_table", output_dir)
-    return _write_text(age_sex_table(Extracts(spark, source_dir, year)), f"{out}/age_sex_table")
+    return _write_text(age_sex_table(Extracts(spark, source_dir, year)).orderBy("age"), f"{out}/age_sex_table")
 
 
 def distribution_table(prepared: DataFrame) -> DataFrame:
@@ -172,7 +173,7 @@ def distribution_table(prepared: DataFrame) -> DataFrame:
 
 def write_distributions(x: Extracts, path: str) -> DataFrame:
     """One ';'-separated file per population (a folder per ``population``)."""
-    table = distribution_table(x.prepared_members)
+    table = distribution_table(x.prepared_members).orderBy("population", "sexe", "r")
     table.write.mode("errorifexists").partitionBy("population").option("header", True).option("sep", ";").csv(path)
     spark = x.spark
     return spark.read.schema(table.schema).option("header", True).option("sep", ";").csv(path).select(*table.columns)
@@ -211,13 +212,16 @@ def write_frequencies(x: Extracts, path: str) -> DataFrame:
     with one column per cell."""
     frozen = _write_parquet(frequency_tables(x), f"{path}/table")
     for name in ("actes", "pharmacie"):
-        write_delimited(_cells_as_columns(frozen.filter(F.col("matrix") == name).drop("matrix")), f"{path}/{name}")
+        rows = frozen.filter(F.col("matrix") == name).drop("matrix")
+        write_delimited(_cells_as_columns(rows).orderBy("code_acte", "prix_unitaire", "taux_remboursement"), f"{path}/{name}")
     return frozen
 
 
 def write_drug_frequency(x: Extracts, path: str) -> DataFrame:
     frozen = _write_parquet(consumption.frequency(x.drug_matrix, x.drug_exposure), f"{path}/table")
-    write_delimited(_cells_as_columns(frozen), f"{path}/medicaments")
+    write_delimited(
+        _cells_as_columns(frozen).orderBy("code_medic", "prix_unitaire_m", "taux_remboursement_m"), f"{path}/medicaments"
+    )
     return frozen
 
 
@@ -290,7 +294,7 @@ def actuarial_inputs_run(
     recon = _reconciliations(x)
     tasks = {
         "population_inputs_export": lambda: write_population_inputs(x, f"{run}/population_inputs_export"),
-        "age_sex_table_export": lambda: _write_text(age_sex_table(x), f"{run}/age_sex_table_export"),
+        "age_sex_table_export": lambda: _write_text(age_sex_table(x).orderBy("age"), f"{run}/age_sex_table_export"),
         "distribution_export": lambda: write_distributions(x, f"{run}/distribution_export"),
         "consumption_frequency_export": lambda: write_frequencies(x, f"{run}/consumption_frequency_export"),
         "drug_frequency_export": lambda: write_drug_frequency(x, f"{run}/drug_frequency_export"),

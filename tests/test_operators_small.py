@@ -171,3 +171,26 @@ def test_building_operators_runs_no_job(spark, sf0001):
         getattr(catalog, name)(spark, sf0001)
     assert list(sc.statusTracker().getJobIdsForGroup("laziness")) == []
     sc.setJobGroup("", "")
+
+
+def test_late_rates_without_reception_column(spark):
+    rows = [
+        _claim(1, "B1", "20230101", "20230105", "20230110"),
+        _claim(2, "B1", "20231220", "20240105", "20240110"),
+    ]
+    t = typed.typed_claims(spark.createDataFrame(rows, CLAIMS_RAW)).drop("date_reception")
+    rates = claims.late_claim_rates(t, 2023).collect()[0]
+    assert rates.Nb_tardifs == 0.0 and rates.Nb_tardifs_liquidation == 0.5
+    assert [r.id_prestation for r in claims.claims_cutoff(t, 2023).collect()] == [1]
+
+
+def test_default_ambulatory_share_without_act_type(spark):
+    from carestats.operators import consumption as C
+
+    lines = spark.createDataFrame(
+        [("B1", "CNS", 10.0, 70.0, 4, 1.0, 1.0)],
+        "id_beneficiaire_c string, code_acte string, prix_unitaire double, taux_remboursement double, "
+        "quantite int, montant_engage double, montant_rembourse double",
+    ).withColumn("quantite_calcule", F.col("quantite"))
+    row = C.lines_per_person(lines, C.CLAIM_LINES, default_ambulatory_share=0.8).first()
+    assert row.qt == 4 and abs(row.qt_amb - 3.2) < 1e-12

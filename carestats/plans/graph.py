@@ -93,6 +93,13 @@ class Extracts:
     def drugs_members(self) -> DataFrame:
         return joins.attach_members(self.prepared_drugs, self.members_ald, "id_beneficiaire_m")
 
+    def release(self) -> None:
+        """Drop the kept line aggregates of this graph (after its outputs are
+        written, nothing reads them again)."""
+        for name in ("claims_joined", "drugs_joined", "claim_lines", "drug_lines"):
+            if name in self.__dict__:
+                self.__dict__[name].unpersist()
+
     # consumption: one pre-aggregate and one member join per kind of line
     @cached_property
     def claim_lines(self) -> DataFrame:

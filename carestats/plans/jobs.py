@@ -251,7 +251,9 @@ def consumption_frequency_export(
     recon = _reconciliations(x)
     for name in ("reconcile_consumption", "reconcile_pharmacy"):
         _write_text(recon[name], f"{out}/{name}")
-    return write_frequencies(x, f"{out}/frequencies")
+    written = write_frequencies(x, f"{out}/frequencies")
+    x.release()
+    return written
 
 
 def drug_frequency_export(
@@ -260,7 +262,9 @@ def drug_frequency_export(
     """Extracts to the written drug frequency table and its reconciliation."""
     x = freeze_prepared(Extracts(spark, source_dir, year), new_run_dir(spark, "drug_frequency", output_dir))
     _write_text(_reconciliations(x)["reconcile_drug"], f"{x.run_dir}/reconcile_drug")
-    return write_drug_frequency(x, f"{x.run_dir}/drug_frequency")
+    written = write_drug_frequency(x, f"{x.run_dir}/drug_frequency")
+    x.release()
+    return written
 
 
 def freeze_prepared(x: Extracts, run_dir: str) -> Extracts:
@@ -305,6 +309,7 @@ def actuarial_inputs_run(
     for name in recon:
         tasks[name] = lambda name=name: _write_text(recon[name], f"{run}/{name}")
     written = _run_all(tasks)
+    x.release()
     counts = None
     for name, df in written.items():
         part = df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("output_name"), "n_rows")

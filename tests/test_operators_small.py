@@ -194,3 +194,23 @@ def test_default_ambulatory_share_without_act_type(spark):
     ).withColumn("quantite_calcule", F.col("quantite"))
     row = C.lines_per_person(lines, C.CLAIM_LINES, default_ambulatory_share=0.8).first()
     assert row.qt == 4 and abs(row.qt_amb - 3.2) < 1e-12
+
+
+def test_current_members_keeps_latest_resend(spark):
+    # Made-up re-sends: a later copy carries another base and an end of rights.
+    rows = [
+        ("B1", "A1", "Actif", "Adhérent", "01/01/1980", "F", "1000", None, "V", "01/01/2010", "12"),
+        ("B1", "A1", "Actif", "Adhérent", "01/01/1980", "F", "1200", "20240705", "V", "01/01/2010", "12"),
+        ("B1", "A1", "Actif", "Adhérent", "01/01/1980", "F", "1100", "20230101", "V", "01/01/2010", "12"),
+        ("B2", "A2", "Veuf", "Adhérent", None, "M", None, None, None, None, None),
+        ("B2", "A2", "Veuf", "Adhérent", "01/01/1950", "M", "900", None, None, None, None),
+        ("B3", "A3", "Actif", "Enfant", "01/01/2010", "M", None, None, "W", None, None),
+        ("B3", "A3", "Actif", "Enfant", "01/01/2010", "M", None, None, "W", None, None),
+    ]
+    t = typed.typed_members(_members(spark, rows))
+    out = {r.id_beneficiaire: r for r in members.current_members(t).collect()}
+    assert len(out) == 3
+    assert out["B1"].assiette_cotisation == 1200.0 and out["B1"].date_fermeture_droits == dt.date(2024, 7, 5)
+    assert out["B2"].assiette_cotisation == 900.0  # the most filled-in copy
+    assert out["B3"].ville == "W"
+    assert members.current_members(t).columns == t.columns

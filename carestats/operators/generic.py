@@ -23,6 +23,13 @@ def require_columns(df: DataFrame, columns: Sequence[str], purpose: str = "this
         raise ValueError(f"{purpose} needs column(s) {', '.join(missing)}")
 
 
+def keep_enabled(df: DataFrame, enabled: Sequence[str]) -> DataFrame:
+    """Keep only the variables the user enabled, in their order (one
+    projection; a missing one is named in the error)."""
+    require_columns(df, enabled, "keeping the enabled variables")
+    return df.select(*enabled)
+
+
 def rename_by_position(df: DataFrame, positions: Mapping[str, int]) -> DataFrame:
     """Keep and name columns by their position in ``df`` (``{name: index}``),
     in one projection."""

@@ -28,6 +28,9 @@ def test_rename_and_cast(spark):
     assert rows["y"].months is None and rows["y"].base == -2.5 and rows["y"].born is None
     with pytest.raises(ValueError):
         generic.rename_by_position(raw, {"bad": 9})
+    assert generic.keep_enabled(typed, ["born", "id"]).columns == ["born", "id"]
+    with pytest.raises(ValueError, match="absent"):
+        generic.keep_enabled(typed, ["absent"])
 
 
 def test_join_recode_and_filters(spark):

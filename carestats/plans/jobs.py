@@ -281,6 +281,9 @@ def freeze_prepared(x: Extracts, run_dir: str) -> Extracts:
         }
     )
     for name, df in frozen.items():
+        kept = x.__dict__.get(name)
+        if kept is not None and kept.is_cached:
+            kept.unpersist()  # the written table replaces it
         setattr(x, name, df)
     return x
 

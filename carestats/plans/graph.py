@@ -18,11 +18,11 @@ from carestats.sources import extracts
 
 
 def _shared(df: DataFrame) -> DataFrame:
-    """Keep ``df`` once computed. The prepared members feed every input, and
-    the mean rate, the exposures and the matrices read different columns of
-    the same line aggregates: without it each branch and each input would
-    scan, type, aggregate and join again. Memory and disk: lost blocks are
-    recomputed from the lineage; ``Extracts.release`` drops them."""
+    """Keep ``df`` once computed: the mean rate, the exposures and the
+    matrices read different columns of the same line aggregates, so without
+    it each branch would scan, aggregate and join the line table again. Only
+    the columns those branches use are kept. Memory and disk: lost blocks
+    are recomputed from the lineage; ``Extracts.release`` drops them."""
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
@@ -58,7 +58,7 @@ class Extracts:
 
     @cached_property
     def prepared_members(self) -> DataFrame:
-        return _shared(members.prepare_members(self.typed_members, self.year))
+        return members.prepare_members(self.typed_members, self.year)
 
     @cached_property
     def ald_flag(self) -> DataFrame:
@@ -66,7 +66,7 @@ class Extracts:
 
     @cached_property
     def members_ald(self) -> DataFrame:
-        return _shared(joins.members_ald(self.prepared_members, self.ald_flag))
+        return joins.members_ald(self.prepared_members, self.ald_flag)
 
     @cached_property
     def unmatched_ald(self) -> DataFrame:
@@ -97,7 +97,7 @@ class Extracts:
     def release(self) -> None:
         """Drop the kept line aggregates of this graph (after its outputs are
         written, nothing reads them again)."""
-        for name in ("claims_joined", "drugs_joined", "claim_lines", "drug_lines", "members_ald", "prepared_members"):
+        for name in ("claims_joined", "drugs_joined", "claim_lines", "drug_lines"):
             if name in self.__dict__:
                 self.__dict__[name].unpersist()
 

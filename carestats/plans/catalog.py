@@ -147,7 +147,9 @@ def claims_members_join(spark: SparkSession, source_dir: str) -> DataFrame:
 def unmatched_claims(spark: SparkSession, source_dir: str) -> DataFrame:
     """Claim lines and persons that the member extract does not know."""
     x = Extracts(spark, source_dir)
-    return joins.unmatched_claims(x.prepared_claims, x.typed_members.select("id_beneficiaire")).select(
+    # The cut-off claims hold the same rows as the prepared ones without the
+    # rate scan the prepared rates need.
+    return joins.unmatched_claims(x.claims_cutoff, x.typed_members.select("id_beneficiaire")).select(
         "n_rows", "n_ids", "n_member_rows", "share"
     )
 
@@ -194,7 +196,7 @@ def prepared_drugs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def pharmacy_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct pharmacy act codes of the prepared claims."""
-    return claim_ops.pharmacy_codes(Extracts(spark, source_dir).prepared_claims)
+    return claim_ops.pharmacy_codes(Extracts(spark, source_dir).claims_cutoff)
 
 
 # consumption ---------------------------------------------------------------

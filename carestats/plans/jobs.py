@@ -228,7 +228,7 @@ def write_drug_frequency(x: Extracts, path: str) -> DataFrame:
 def _unmatched_claims(x: Extracts) -> DataFrame:
     from carestats.operators import joins
 
-    return joins.unmatched_claims(x.prepared_claims, x.typed_members.select("id_beneficiaire"))
+    return joins.unmatched_claims(x.claims_cutoff, x.typed_members.select("id_beneficiaire"))
 
 
 def _reconciliations(x: Extracts) -> dict[str, DataFrame]:

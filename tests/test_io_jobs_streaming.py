@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 
 from carestats.plans import catalog, jobs
 from carestats.sources.delimited import detect_separator, read_delimited, write_delimited
-from carestats.streaming.claims_ingest import current_claims, start_claims_ingest
+from carestats.streaming.claims_ingest import compact_claims, current_claims, start_claims_ingest
 
 
 def test_delimited_round_trip_of_awkward_values(spark):
@@ -101,3 +101,5 @@ def test_stream_ingest_survives_restarts(spark, sf0001):
             want[r.id_prestation] = r.date_liquidation
     assert got == want
     assert spark.read.parquet(log).count() == n
+    snapshot = compact_claims(spark, log, os.path.join(scratch, "snapshot"))
+    assert snapshot.count() == len(want)

@@ -157,3 +157,43 @@ def spark_col(name):
     from pyspark.sql import functions as F
 
     return F.col(name)
+
+
+def test_pharmacy_matrix_weighted_means(spark, sf0001, joined_rows):
+    per_rate = defaultdict(lambda: [0, 0.0, 0.0, 0])
+    for r in joined_rows:
+        if _kept(r) and _is_pharmacy(r["code_acte"]):
+            acc = per_rate[r["taux_remboursement"]]
+            q = r["quantite_calcule"]
+            acc[0] += q
+            acc[1] += r["prix_unitaire"] * q
+            acc[2] += r["montant_engage"] or 0.0
+            acc[3] += q if r["type_acte"] == "Ambulatoire" else 0
+    rows = catalog.pharmacy_matrix(spark, sf0001).collect()
+    assert {r.taux_remboursement for r in rows} == set(per_rate)
+    for row in rows:
+        qt, px, eng, amb = per_rate[row.taux_remboursement]
+        assert row.qt_totale == qt and row.code_acte == "Pharmacie"
+        assert math.isclose(row.prix_unitaire_moy, px / qt, rel_tol=1e-9)
+        assert math.isclose(row.prix_engage_moy, eng / qt, rel_tol=1e-9)
+        assert math.isclose(row.part_amb_moy, amb / qt, rel_tol=1e-9)
+
+
+def test_frequency_exports_equal_their_queries(spark, sf0001):
+    from carestats.plans import jobs
+
+    acts = {(r.code_acte, r.prix_unitaire, r.taux_remboursement): r for r in catalog.consumption_frequency(spark, sf0001).collect()}
+    pharmacy = {r.taux_remboursement: r for r in catalog.pharmacy_frequency(spark, sf0001).collect()}
+    exported = jobs.consumption_frequency_export(spark, sf0001).collect()
+    assert len(exported) == len(acts) + len(pharmacy)
+    for row in exported:
+        if row.matrix == "actes":
+            want = acts[(row.code_acte, row.prix_unitaire, row.taux_remboursement)]
+            assert (row.part_amb, row.montant_engage_moy, row.qt_totale) == (want.part_amb, want.montant_engage_moy, want.qt_totale)
+        else:
+            want = pharmacy[row.taux_remboursement]
+            assert (row.prix_unitaire, row.part_amb, row.montant_engage_moy) == (want.prix_unitaire_moy, want.part_amb_moy, want.prix_engage_moy)
+        assert row.cells == want.cells
+    drugs = {(r.code_medic, r.prix_unitaire_m, r.taux_remboursement_m): r.cells for r in catalog.drug_frequency(spark, sf0001).collect()}
+    exported_drugs = jobs.drug_frequency_export(spark, sf0001).collect()
+    assert {(r.code_medic, r.prix_unitaire_m, r.taux_remboursement_m): r.cells for r in exported_drugs} == drugs

@@ -29,12 +29,14 @@ def canonical(c: Column, vocabulary: Iterable[str]) -> Column:
     composed accents) it becomes that value, otherwise it stays as the trimmed
     text. Empty text becomes null. Everything stays inside code generation.
     """
+    vocabulary = list(vocabulary)
     text = clean_text(c)
+    # Most values are already spelled canonically: a plain comparison settles
+    # them before the (costlier) collation comparisons.
+    out = F.when(text.isin(*vocabulary), text)
     folded = F.collate(text, "UNICODE_CI_AI")
-    out = None
     for value in vocabulary:
-        cond = folded == F.lit(value)
-        out = F.when(cond, F.lit(value)) if out is None else out.when(cond, F.lit(value))
+        out = out.when(folded == F.lit(value), F.lit(value))
     return out.otherwise(text)
 
 

@@ -8,6 +8,7 @@ sequences are cut from the run of their tokens, so that a sequence holds related
 from __future__ import annotations
 
 import os
+import re
 import unicodedata
 import zlib
 from collections.abc import Iterator
@@ -27,18 +28,27 @@ from carestats.session import new_run_dir
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
 DIMENSIONS, CURVE_BITS = 3, 20
-#: Words whose ids a worker remembers; beyond it, it starts afresh.
-REMEMBERED_WORDS = 500_000
-#: What the vocabulary's tokenizer splits words into, after composing and lower-casing them.
-WORD_PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
-#: White space to Python, but characters of a word to the tokenizer.
+#: Parts of words whose ids a worker remembers; beyond it, it starts afresh.
+REMEMBERED_PARTS = 1_500_000
+#: What the vocabulary's tokenizer splits texts into, after composing and lower-casing them.
+WORD_PARTS = regex.compile(r"\p{L}++|'(?:[stmd]|re|ve|ll)|\p{N}|[^\s\p{L}\p{N}]++")
+#: The same for texts of ASCII and accented Latin letters alone, by a much faster pattern.
+LATIN_TEXT = re.compile(r"[\x00-\x7FÀ-ÿ]*")
+LATIN_PARTS = re.compile(r"[a-zß-öø-ÿ]+|'(?:[stmd]|re|ve|ll)|[0-9]|[^\s0-9a-zß-öø-ÿ]+")
+#: White space to Python, but characters like others to the tokenizer.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 
+def word_parts(text: str) -> list[str]:
+    if LATIN_TEXT.fullmatch(text):
+        return LATIN_PARTS.findall(text.lower())
+    return WORD_PARTS.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
+
+
 class WordTokenizer:
-    """Ids of a vocabulary that never reaches across white space, as bytes of 16-bit integers.
+    """Ids of a vocabulary that never reaches across parts of words, as bytes of 16-bit integers.
 
-    Each distinct part of a word is encoded once by the tokenizer, many in a call.
+    Each distinct part is encoded once by the tokenizer, many in a call.
     """
 
     def __init__(self, vocabulary: str):
@@ -46,34 +56,29 @@ class WordTokenizer:
         self.tokenizer.encode_special_tokens = True
         self.ends_part = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.ends_part[[i for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items() if token.endswith("</w>")]] = True
-        self.words: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u2")
 
-    def _learn(self, words: set[str]) -> None:
-        split = {word: WORD_PARTS.findall(unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()) for word in words}
-        new = list(set().union(*split.values()) - self.parts.keys())
+    def _learn(self, new: list[str]) -> None:
         ids = self._encode(" ".join(new))
-        ends = np.flatnonzero(self.ends_part[ids]) + 1
+        ends = (2 * np.flatnonzero(self.ends_part[ids]) + 2).tolist()
         if len(ends) == len(new):
             data = ids.tobytes()
-            self.parts.update(zip(new, (data[2 * a : 2 * b] for a, b in zip([0, *ends.tolist()], ends.tolist(), strict=False)), strict=True))
+            self.parts.update(zip(new, [data[a:b] for a, b in zip([0, *ends], ends, strict=False)], strict=True))
         else:
             self.parts.update((part, self._encode(part).tobytes()) for part in new)
-        self.words.update((word, b"".join(map(self.parts.__getitem__, parts))) for word, parts in split.items())
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if max(len(self.words), len(self.parts)) > REMEMBERED_WORDS:
-            self.words.clear()
+        if len(self.parts) > REMEMBERED_PARTS:
             self.parts.clear()
-        split = [text.split() for text in texts]
-        if missing := set().union(*split) - self.words.keys():
-            self._learn(missing)
+        split = list(map(word_parts, texts))
+        if new := set().union(*split) - self.parts.keys():
+            self._learn(list(new))
         return [
-            self._encode(text).tobytes() if any(c in text for c in SEPARATORS) else b"".join(map(self.words.__getitem__, words))
-            for text, words in zip(texts, split, strict=True)
+            self._encode(text).tobytes() if any(c in text for c in SEPARATORS) else b"".join(map(self.parts.__getitem__, parts))
+            for text, parts in zip(texts, split, strict=True)
         ]
 
 

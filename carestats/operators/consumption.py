@@ -78,64 +78,57 @@ def unit_rate(rate: Column, mean_rate: Column) -> Column:
     return F.when(scaled > 1, F.lit(1.0)).otherwise(scaled)
 
 
-def lines_per_person(lines: DataFrame, cols: LineColumns, default_ambulatory_share: float = 1.0) -> DataFrame:
-    """Lines aggregated per (person, code, price, raw rate, kept).
+def line_measures(lines: DataFrame, cols: LineColumns, default_ambulatory_share: float = 1.0) -> DataFrame:
+    """The columns of each line that matrices, exposures and the mean rate need.
 
     ``kept``: price, quantity and rate above 0 (a rate is positive on either
-    scale). The measures keep the sums the matrices, the exposures and the
-    mean rate need; raw rates are kept so the unit can be fixed afterwards.
-    Without an act-type column, ``default_ambulatory_share`` of each line's
-    quantity counts as ambulatory.
+    scale). Raw rates are kept so the unit can be fixed afterwards. Without an
+    act-type column, ``default_ambulatory_share`` of each line's quantity
+    counts as ambulatory.
     """
     price, rate, q = F.col(cols.price), F.col(cols.rate), F.col(cols.quantity)
-    kept = F.coalesce((price > 0) & (q > 0) & (rate > 0), F.lit(False))
     qc = F.col(cols.quantity_calc)
     if cols.act_type in lines.columns:
         ambulatory = F.when(F.col(cols.act_type) == S.AMBULATORY, qc).otherwise(0)
     else:
         ambulatory = qc * F.lit(float(default_ambulatory_share))
-    return lines.groupBy(cols.person, cols.code, cols.price, cols.rate, kept.alias("kept")).agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.sum(qc).alias("qt"),
-        F.sum(ambulatory).alias("qt_amb"),
-        F.sum(cols.engaged if cols.engaged in lines.columns else cols.reimbursed).alias("engage"),
-        F.sum(cols.reimbursed).alias("remb"),
-        F.sum(rate).alias("rate_sum"),
-        F.count(rate).alias("rate_n"),
+    return lines.select(
+        cols.person, cols.code, cols.price, cols.rate,
+        F.coalesce((price > 0) & (q > 0) & (rate > 0), F.lit(False)).alias("kept"),
+        qc.alias("qt"),
+        ambulatory.alias("qt_amb"),
+        F.col(cols.engaged if cols.engaged in lines.columns else cols.reimbursed).alias("engage"),
+        F.col(cols.reimbursed).alias("remb"),
     )
 
 
-def with_members(per_person: DataFrame, members_with_flags: DataFrame, cols: LineColumns) -> DataFrame:
-    """Per-person line aggregates joined to members.
+def with_members(lines: DataFrame, members_with_flags: DataFrame, cols: LineColumns) -> DataFrame:
+    """Lines joined to members and summed per (code, price, rate, kept, cell).
 
     A person present k times among the members counts k times. Members are
     first counted per (person, cell), so repeated member rows — however
     many copies of one person there are — become one row with a
-    multiplicity, and the join stays one-to-few; the line measures are
-    multiplied by it. Lines of unknown persons drop out: they belong to no
-    cell.
+    multiplicity; the line measures are multiplied by it. Lines of unknown
+    persons drop out: they belong to no cell. The sums start in the join's own
+    tasks, so only the few thousand code, price and rate combinations of each
+    cell are shuffled after it.
     """
     m = members_with_flags.groupBy(F.col(MEMBER_KEY).alias("__person"), *CELL_KEYS).agg(
         F.count(F.lit(1)).alias("__mult")
     )
-    joined = per_person.join(m, per_person[cols.person] == m["__person"], "inner")
-    mult = F.col("__mult")
-    return joined.select(
-        cols.person, cols.code, cols.price, cols.rate, "kept", *CELL_KEYS,
-        (F.col("n_lines") * mult).alias("n_lines"),
-        (F.col("qt") * mult).alias("qt"),
-        (F.col("qt_amb") * mult).alias("qt_amb"),
-        (F.col("engage") * mult).alias("engage"),
-        (F.col("remb") * mult).alias("remb"),
+    joined = lines.join(m, lines[cols.person] == m["__person"], "inner")
+    measures = {c: F.sum(F.col(c) * F.col("__mult")).alias(c) for c in ("qt", "qt_amb", "engage", "remb")}
+    return joined.groupBy(cols.code, cols.price, cols.rate, "kept", *CELL_KEYS).agg(
+        F.sum("__mult").alias("n_lines"), *measures.values()
     )
 
 
-def mean_rate(per_person: DataFrame) -> DataFrame:
+def mean_rate(lines: DataFrame, cols: LineColumns) -> DataFrame:
     """One row: the mean of the non-null raw rates of all lines."""
-    return per_person.agg(F.try_divide(F.sum("rate_sum"), F.sum("rate_n")).alias("__mean_rate"))
+    return lines.agg(F.avg(cols.rate).alias("__mean_rate"))
 
 
-def kept_lines(joined: DataFrame, per_person: DataFrame, cols: LineColumns, pharmacy: bool | None) -> DataFrame:
+def kept_lines(joined: DataFrame, lines: DataFrame, cols: LineColumns, pharmacy: bool | None) -> DataFrame:
     """Joined aggregates the matrices keep, with the rate on a 0-1 scale.
 
     ``pharmacy`` True keeps pharmacy codes, False drops them, None keeps all.
@@ -147,7 +140,7 @@ def kept_lines(joined: DataFrame, per_person: DataFrame, cols: LineColumns, phar
         cond = cond & ~is_pharmacy(F.col(cols.code))
     return (
         joined.filter(cond)
-        .crossJoin(F.broadcast(mean_rate(per_person)))  # one row
+        .crossJoin(F.broadcast(mean_rate(lines, cols)))  # one row
         .withColumn(cols.rate, unit_rate(F.col(cols.rate), F.col("__mean_rate")))
         .drop("__mean_rate")
     )

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from carestats import INVENTORY_YEAR
@@ -17,15 +16,6 @@ from carestats.operators import agreements, claims, consumption, joins, members,
 from carestats.sources import extracts
 
 
-def _shared(df: DataFrame) -> DataFrame:
-    """Keep ``df`` once computed: the mean rate, the exposures and the
-    matrices read different columns of the same line aggregates, so without
-    it each branch would scan, aggregate and join the line table again. Only
-    the columns those branches use are kept. Memory and disk: lost blocks
-    are recomputed from the lineage; ``Extracts.release`` drops them."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 class Extracts:
     """Typed and prepared frames of the four extracts in ``source_dir``."""
 
@@ -94,33 +84,25 @@ class Extracts:
     def drugs_members(self) -> DataFrame:
         return joins.attach_members(self.prepared_drugs, self.members_ald, "id_beneficiaire_m")
 
-    def release(self) -> None:
-        """Drop the kept line aggregates of this graph (after its outputs are
-        written, nothing reads them again)."""
-        for name in ("claims_joined", "drugs_joined", "claim_lines", "drug_lines"):
-            if name in self.__dict__:
-                self.__dict__[name].unpersist()
-
-    # consumption: one pre-aggregate and one member join per kind of line
+    # consumption: lines joined to members and summed per cell
     @cached_property
     def claim_lines(self) -> DataFrame:
-        """Cut-off claims per (person, code, price, raw rate, kept); the rate
-        unit is applied after the join, from the same aggregate."""
+        """Measures of the cut-off claims; the rate unit is applied after the join."""
         lines = claims.effective_quantity(self.claims_cutoff)
-        return _shared(consumption.lines_per_person(lines, consumption.CLAIM_LINES))
+        return consumption.line_measures(lines, consumption.CLAIM_LINES)
 
     @cached_property
     def drug_lines(self) -> DataFrame:
         lines = self.typed_drugs.withColumn("quantite_calcule", self.typed_drugs["quantite_medic"])
-        return _shared(consumption.lines_per_person(lines, consumption.DRUG_LINES))
+        return consumption.line_measures(lines, consumption.DRUG_LINES)
 
     @cached_property
     def claims_joined(self) -> DataFrame:
-        return _shared(consumption.with_members(self.claim_lines, self.members_ald, consumption.CLAIM_LINES))
+        return consumption.with_members(self.claim_lines, self.members_ald, consumption.CLAIM_LINES)
 
     @cached_property
     def drugs_joined(self) -> DataFrame:
-        return _shared(consumption.with_members(self.drug_lines, self.members_ald, consumption.DRUG_LINES))
+        return consumption.with_members(self.drug_lines, self.members_ald, consumption.DRUG_LINES)
 
     def _kept(self, kind: str, pharmacy: bool | None) -> DataFrame:
         joined, lines, cols = (

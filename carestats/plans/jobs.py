@@ -231,12 +231,17 @@ def _unmatched_claims(x: Extracts) -> DataFrame:
     return joins.unmatched_claims(x.claims_cutoff, x.typed_members.select("id_beneficiaire"))
 
 
-def _reconciliations(x: Extracts) -> dict[str, DataFrame]:
-    return {
-        "reconcile_consumption": consumption.reconcile(x.act_matrix, "prix_unitaire", "taux_remboursement"),
-        "reconcile_pharmacy": consumption.reconcile(x.pharmacy_matrix, "prix_unitaire_moy", "taux_remboursement"),
-        "reconcile_drug": consumption.reconcile(x.drug_matrix, "prix_unitaire_m", "taux_remboursement_m"),
-    }
+#: Matrix, price column and rate column behind each reconciliation.
+RECONCILED = {
+    "reconcile_consumption": ("act_matrix", "prix_unitaire", "taux_remboursement"),
+    "reconcile_pharmacy": ("pharmacy_matrix", "prix_unitaire_moy", "taux_remboursement"),
+    "reconcile_drug": ("drug_matrix", "prix_unitaire_m", "taux_remboursement_m"),
+}
+
+
+def _reconciliation(x: Extracts, name: str) -> DataFrame:
+    matrix, price, rate = RECONCILED[name]
+    return consumption.reconcile(getattr(x, matrix), price, rate)
 
 
 def consumption_frequency_export(
@@ -244,15 +249,13 @@ def consumption_frequency_export(
 ) -> DataFrame:
     """Flagship job: extracts to the written non-pharmacy and pharmacy
     frequency tables, with the unmatched reports and reconciliations."""
-    x = freeze_prepared(Extracts(spark, source_dir, year), new_run_dir(spark, "consumption_frequency", output_dir))
+    x = freeze_prepared(Extracts(spark, source_dir, year), new_run_dir(spark, "consumption_frequency", output_dir), ("claims_cutoff",))
     out = x.run_dir
     _write_text(x.unmatched_ald, f"{out}/unmatched_ald")
     _write_text(_unmatched_claims(x), f"{out}/unmatched_claims")
-    recon = _reconciliations(x)
     for name in ("reconcile_consumption", "reconcile_pharmacy"):
-        _write_text(recon[name], f"{out}/{name}")
+        _write_text(_reconciliation(x, name), f"{out}/{name}")
     written = write_frequencies(x, f"{out}/frequencies")
-    x.release()
     return written
 
 
@@ -260,45 +263,50 @@ def drug_frequency_export(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, year: int = INVENTORY_YEAR
 ) -> DataFrame:
     """Extracts to the written drug frequency table and its reconciliation."""
-    x = freeze_prepared(Extracts(spark, source_dir, year), new_run_dir(spark, "drug_frequency", output_dir))
-    _write_text(_reconciliations(x)["reconcile_drug"], f"{x.run_dir}/reconcile_drug")
+    x = freeze_prepared(Extracts(spark, source_dir, year), new_run_dir(spark, "drug_frequency", output_dir), ("typed_drugs",))
+    _write_text(_reconciliation(x, "reconcile_drug"), f"{x.run_dir}/reconcile_drug")
     written = write_drug_frequency(x, f"{x.run_dir}/drug_frequency")
-    x.release()
     return written
 
 
-def freeze_prepared(x: Extracts, run_dir: str) -> Extracts:
-    """Write the prepared members, flags, claims and drugs of ``x`` under
-    ``run_dir`` and make ``x`` read them back: every later output starts from
-    these tables instead of recomputing the preparation."""
+def freeze_prepared(x: Extracts, run_dir: str, lines: tuple[str, ...] = ("claims_cutoff", "typed_drugs")) -> Extracts:
+    """Write the prepared members and flags of ``x`` and the wanted ``lines``
+    under ``run_dir`` and make ``x`` read them back: every later output starts
+    from these tables instead of recomputing the preparation."""
     x.run_dir = run_dir
-    frozen = _run_all(
-        {
-            "prepared_members": lambda: _write_parquet(x.prepared_members, f"{run_dir}/prepared/members"),
-            "ald_flag": lambda: _write_parquet(x.ald_flag, f"{run_dir}/prepared/ald_flag"),
-            "claims_cutoff": lambda: _write_parquet(x.claims_cutoff, f"{run_dir}/prepared/claims_cutoff"),
-            "typed_drugs": lambda: _write_parquet(x.typed_drugs, f"{run_dir}/prepared/drugs"),
-        }
-    )
-    for name, df in frozen.items():
-        kept = x.__dict__.get(name)
-        if kept is not None and kept.is_cached:
-            kept.unpersist()  # the written table replaces it
+    tables = {
+        "prepared_members": lambda: _write_parquet(x.prepared_members, f"{run_dir}/prepared/members"),
+        "ald_flag": lambda: _write_parquet(x.ald_flag, f"{run_dir}/prepared/ald_flag"),
+        "claims_cutoff": lambda: _write_parquet(x.claims_cutoff, f"{run_dir}/prepared/claims_cutoff"),
+        "typed_drugs": lambda: _write_parquet(x.typed_drugs, f"{run_dir}/prepared/drugs"),
+    }
+    for name, df in _run_all({k: v for k, v in tables.items() if k in ("prepared_members", "ald_flag", *lines)}).items():
         setattr(x, name, df)
     return x
 
 
+def _completed_runs(run_dir: str) -> str:
+    return f"{run_dir.rsplit('/', 1)[0]}/completed_runs"
+
+
+def current_run(spark: SparkSession, output_dir: str) -> str:
+    """The folder of the newest complete ``actuarial_inputs_run`` under ``output_dir``."""
+    runs = spark.read.parquet(_completed_runs(f"{output_dir.rstrip('/')}/actuarial_inputs/run"))
+    return runs.agg(F.max_by("run_dir", "completed_at")).first()[0]
+
+
 def actuarial_inputs_run(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, year: int = INVENTORY_YEAR
 ) -> DataFrame:
     """Compute and write every catalogued actuarial input for ``year``.
 
     Returns one row per output written: its name and its rows. A rerun
-    writes a new run folder; earlier runs are left as they are.
+    replaces the outputs: it writes a new run folder, which becomes the one
+    that ``current_run`` names once every output is complete. A failed run
+    leaves the one before it current.
     """
     x = freeze_prepared(Extracts(spark, source_dir, year), new_run_dir(spark, "actuarial_inputs", output_dir))
     run = x.run_dir
-    recon = _reconciliations(x)
     tasks = {
         "population_inputs_export": lambda: write_population_inputs(x, f"{run}/population_inputs_export"),
         "age_sex_table_export": lambda: _write_text(age_sex_table(x).orderBy("age"), f"{run}/age_sex_table_export"),
@@ -309,10 +317,11 @@ def actuarial_inputs_run(
         "unmatched_claims": lambda: _write_text(_unmatched_claims(x), f"{run}/unmatched_claims"),
         "late_claim_rates": lambda: _write_text(claim_ops.late_claim_rates(x.typed_claims, year), f"{run}/late_claim_rates"),
     }
-    for name in recon:
-        tasks[name] = lambda name=name: _write_text(recon[name], f"{run}/{name}")
+    for name in RECONCILED:
+        tasks[name] = lambda name=name: _write_text(_reconciliation(x, name), f"{run}/{name}")
     written = _run_all(tasks)
-    x.release()
+    done = spark.range(1).select(F.lit(run).alias("run_dir"), F.current_timestamp().alias("completed_at"))
+    done.write.mode("append").parquet(_completed_runs(run))
     counts = None
     for name, df in written.items():
         part = df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("output_name"), "n_rows")

@@ -137,7 +137,7 @@ def test_hot_person_with_copies_counts_every_pair(spark):
         "id_beneficiaire_c string, code_acte string, prix_unitaire double, taux_remboursement double, "
         "quantite_calcule int, type_acte string, montant_engage double, montant_rembourse double",
     ).withColumn("quantite", spark_col("quantite_calcule"))
-    per_person = C.lines_per_person(claims, C.CLAIM_LINES)
+    per_person = C.line_measures(claims, C.CLAIM_LINES)
     joined = C.with_members(per_person, members, C.CLAIM_LINES)
     kept = C.kept_lines(joined, per_person, C.CLAIM_LINES, False)
     matrix = {r.code_acte: r for r in C.consumption_matrix(kept).collect()}

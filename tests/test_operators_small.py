@@ -192,7 +192,7 @@ def test_default_ambulatory_share_without_act_type(spark):
         "id_beneficiaire_c string, code_acte string, prix_unitaire double, taux_remboursement double, "
         "quantite int, montant_engage double, montant_rembourse double",
     ).withColumn("quantite_calcule", F.col("quantite"))
-    row = C.lines_per_person(lines, C.CLAIM_LINES, default_ambulatory_share=0.8).first()
+    row = C.line_measures(lines, C.CLAIM_LINES, default_ambulatory_share=0.8).first()
     assert row.qt == 4 and abs(row.qt_amb - 3.2) < 1e-12
 
 

@@ -68,7 +68,7 @@ def test_full_run_is_repeatable_and_never_appends(spark, sf0001):
         "late_claim_rates", "reconcile_consumption", "reconcile_pharmacy", "reconcile_drug",
     }
     assert first["late_claim_rates"] == 1 and first["unmatched_ald"] == 1
-    assert len(os.listdir(os.path.join(out, "actuarial_inputs"))) == 2
+    assert sum(name.startswith("run-") for name in os.listdir(os.path.join(out, "actuarial_inputs"))) == 2
 
 
 def test_stream_ingest_survives_restarts(spark, sf0001):

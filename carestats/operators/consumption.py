@@ -84,21 +84,23 @@ def line_measures(lines: DataFrame, cols: LineColumns, default_ambulatory_share:
     ``kept``: price, quantity and rate above 0 (a rate is positive on either
     scale). Raw rates are kept so the unit can be fixed afterwards. Without an
     act-type column, ``default_ambulatory_share`` of each line's quantity
-    counts as ambulatory.
+    counts as ambulatory, and all of it in pharmacies. Without a committed
+    amount the reimbursed one stands in; without that, ``kept_lines`` derives it.
     """
     price, rate, q = F.col(cols.price), F.col(cols.rate), F.col(cols.quantity)
     qc = F.col(cols.quantity_calc)
     if cols.act_type in lines.columns:
         ambulatory = F.when(F.col(cols.act_type) == S.AMBULATORY, qc).otherwise(0)
     else:
-        ambulatory = qc * F.lit(float(default_ambulatory_share))
+        share = F.when(is_pharmacy(F.col(cols.code)), 1.0).otherwise(float(default_ambulatory_share))
+        ambulatory = qc * share
+    amounts = {"engage": cols.engaged if cols.engaged in lines.columns else cols.reimbursed, "remb": cols.reimbursed}
     return lines.select(
         cols.person, cols.code, cols.price, cols.rate,
         F.coalesce((price > 0) & (q > 0) & (rate > 0), F.lit(False)).alias("kept"),
         qc.alias("qt"),
         ambulatory.alias("qt_amb"),
-        F.col(cols.engaged if cols.engaged in lines.columns else cols.reimbursed).alias("engage"),
-        F.col(cols.reimbursed).alias("remb"),
+        *[F.col(source).alias(name) for name, source in amounts.items() if source in lines.columns],
     )
 
 
@@ -117,7 +119,7 @@ def with_members(lines: DataFrame, members_with_flags: DataFrame, cols: LineColu
         F.count(F.lit(1)).alias("__mult")
     )
     joined = lines.join(m, lines[cols.person] == m["__person"], "inner")
-    measures = {c: F.sum(F.col(c) * F.col("__mult")).alias(c) for c in ("qt", "qt_amb", "engage", "remb")}
+    measures = {c: F.sum(F.col(c) * F.col("__mult")).alias(c) for c in ("qt", "qt_amb", "engage", "remb") if c in lines.columns}
     return joined.groupBy(cols.code, cols.price, cols.rate, "kept", *CELL_KEYS).agg(
         F.sum("__mult").alias("n_lines"), *measures.values()
     )
@@ -138,12 +140,14 @@ def kept_lines(joined: DataFrame, lines: DataFrame, cols: LineColumns, pharmacy:
         cond = cond & is_pharmacy(F.col(cols.code))
     elif pharmacy is False:
         cond = cond & ~is_pharmacy(F.col(cols.code))
-    return (
+    kept = (
         joined.filter(cond)
         .crossJoin(F.broadcast(mean_rate(lines, cols)))  # one row
         .withColumn(cols.rate, unit_rate(F.col(cols.rate), F.col("__mean_rate")))
         .drop("__mean_rate")
     )
+    amount = F.col(cols.price) * F.col(cols.rate) * F.col("qt")
+    return kept.withColumns({c: amount for c in ("engage", "remb") if c not in kept.columns})
 
 
 def consumption_cells(kept: DataFrame, cols: LineColumns = CLAIM_LINES) -> DataFrame:

@@ -7,7 +7,7 @@ grouped result, broadcast back; no operator collects anything to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestats import schema as S
@@ -22,7 +22,7 @@ REQUIRED = {
     "survivor_headcount": [AGE, "sexe", "adherent_conjoint_survivant", "assiette_cotisation"],
     "dormant_headcount": [AGE, "sexe"],
     "new_actives": [AGE, "sexe", "adherent_nvx_actif", "assiette_cotisation"],
-    "activity_density": [AGE, "sexe", "adherent_ancien_actif", "nombre_mois"],
+    "activity_density": [AGE, "sexe", "adherent_ancien_actif"],
     "child_sex_ratio": [AGE, "sexe", "type_beneficiaire"],
     "ald_prevalence": [AGE, "sexe", "is_ALD"],
     "base_distribution_actives": [AGE, "sexe", "adherent_actif", "assiette_cotisation"],
@@ -129,13 +129,39 @@ def new_actives(prepared: DataFrame, age_min: int = 18, age_max: int = 65) -> Da
     )
 
 
+def population_headcounts(prepared: DataFrame, age_min: int = 18, age_max: int = 65) -> DataFrame:
+    """The headcounts of the five populations (``input_name``) by age and sex, in one pass.
+
+    The same figures as the headcount column of each input on its own.
+    """
+    populations = {
+        "actives": F.col("adherent_actif") == 1,
+        "new_actives": (F.col("adherent_nvx_actif") == 1) & F.col(AGE).between(age_min, age_max),
+        "retired": F.col("adherent_retraite") == 1,
+        "survivors": F.col("adherent_conjoint_survivant") == 1,
+        "dormant": F.lit(True),
+    }
+    counts = prepared.groupBy(F.col(AGE).alias("age"), "sexe").agg(
+        *[F.count_if(member).alias(name) for name, member in populations.items()]
+    )
+    entries = [F.struct(F.lit(name).alias("input_name"), F.col(name).alias("n")) for name in populations]
+    known = F.col("age").isNotNull() & F.col("sexe").isNotNull()
+    whole = Window.partitionBy("input_name")
+    total, placed = F.sum("n").over(whole), F.sum(F.when(known, F.col("n"))).over(whole)
+    return (
+        counts.select("age", "sexe", F.inline(F.array(*entries))).where("n > 0")
+        .select("input_name", "age", "sexe", (F.col("n") * (total / placed)).alias("effectif"))
+        .where(known)
+    )
+
+
 def activity_density(prepared: DataFrame) -> DataFrame:
-    """Former active contributors: mean share of the year worked (months / 12)."""
+    """Former active contributors: mean share of the year worked (months / 12), the whole
+    year when the months are not in the extract."""
     require_columns(prepared, REQUIRED["activity_density"], "activity density")
     pop = prepared.filter((F.col("adherent_ancien_actif") == 1) & _known())
-    return pop.groupBy(F.col(AGE).alias("age"), "sexe").agg(
-        F.avg(F.col("nombre_mois") / 12).alias("densite_travail")
-    )
+    share = F.col("nombre_mois") / 12 if "nombre_mois" in prepared.columns else F.lit(1.0)
+    return pop.groupBy(F.col(AGE).alias("age"), "sexe").agg(F.avg(share).alias("densite_travail"))
 
 
 def child_sex_ratio(prepared: DataFrame) -> DataFrame:
@@ -186,15 +212,14 @@ def base_distribution(prepared: DataFrame, population: Column, bucket_name: str)
         F.col(AGE).alias("age"), "sexe", "assiette_cotisation"
     )
     means = pop.groupBy("age", "sexe").agg(F.avg("assiette_cotisation").alias("__mean"))
-    with_mean = pop.join(means, ["age", "sexe"], "left")
+    # One row per age and sex, whatever the population: small enough to broadcast.
+    with_mean = pop.join(F.broadcast(means), ["age", "sexe"], "left")
     ratio = F.try_divide(F.lit(100.0) * F.col("assiette_cotisation"), F.col("__mean"))
     r = F.least(F.lit(300.0), F.lit(5.0) * F.round(F.round(ratio) / 5))
     buckets = with_mean.groupBy(r.alias(bucket_name), "sexe").agg(F.count(F.lit(1)).alias("__rows"))
-    per_sex = buckets.groupBy(F.col("sexe").alias("__s")).agg(F.sum("__rows").alias("__ns"))
-    return (
-        buckets.join(F.broadcast(per_sex), buckets["sexe"] == per_sex["__s"])  # at most 2 rows
-        .select(bucket_name, "sexe", (F.col("__rows") / F.col("__ns")).alias("share"))
-    )
+    # A window over the buckets, not over the members.
+    of_sex = F.sum("__rows").over(Window.partitionBy("sexe"))
+    return buckets.select(bucket_name, "sexe", (F.col("__rows") / of_sex).alias("share"))
 
 
 def base_distribution_actives(prepared: DataFrame) -> DataFrame:

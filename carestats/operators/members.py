@@ -4,12 +4,11 @@ age, contribution base and sex.
 Means over member categories (a handful of groups, one of which may hold a
 large share of all members) are computed as small aggregates and joined back
 null-safely, instead of windows that would send each category to one task.
-Adaptive execution broadcasts those aggregates once their size is measured.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestats import INVENTORY_YEAR
@@ -21,8 +20,9 @@ def _flag(cond: Column) -> Column:
     return F.when(cond, 1).otherwise(0)
 
 
-def is_holder() -> Column:
-    return F.col("type_beneficiaire") == S.HOLDER
+def is_holder(kind: Column | None = None) -> Column:
+    """Whether the kind of beneficiary (by default the column of that name) is the policy holder."""
+    return (F.col("type_beneficiaire") if kind is None else kind) == S.HOLDER
 
 
 def member_flags(members: DataFrame, year: int = INVENTORY_YEAR) -> DataFrame:
@@ -79,16 +79,18 @@ def annualised_base_from_join_month(flagged: DataFrame) -> DataFrame:
     )
 
 
-
-
 def _attach(members: DataFrame, small: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
-    """Left-join a small per-category aggregate on null-safe equal keys."""
+    """Left-join a per-category aggregate on null-safe equal keys.
+
+    It is broadcast: it has one row per combination of status, kind and sex codes, however many
+    members there are, and a join that shuffled would send a third of them to one task.
+    """
     renamed = small.select(*[F.col(k).alias(f"__k_{k}") for k in keys], *cols)
     cond = None
     for k in keys:
         c = members[k].eqNullSafe(renamed[f"__k_{k}"])
         cond = c if cond is None else cond & c
-    return members.join(renamed, cond, "left").drop(*[f"__k_{k}" for k in keys])
+    return members.join(F.broadcast(renamed), cond, "left").drop(*[f"__k_{k}" for k in keys])
 
 
 def repair_age(flagged: DataFrame) -> DataFrame:
@@ -102,32 +104,26 @@ def repair_age(flagged: DataFrame) -> DataFrame:
     otherwise the age itself. ``age_q`` is the five-year band
     floor(age_corr / 5) + 1 and ``age_moy`` the mean of all known ages.
 
-    The three levels and the overall mean come from one ``rollup`` aggregate.
+    The members are summed once per category; the other levels are windows over
+    those few sums.
     """
     age = F.col("age")
     plausible = F.when((age > 0) & (age < 110), age)
     keys = ["type_adherent", "type_beneficiaire", "sexe"]
-    levels = flagged.rollup("sexe", "type_adherent", "type_beneficiaire").agg(
-        F.avg(plausible).alias("m"),
-        F.avg(age).alias("all_ages"),
-        F.grouping_id().alias("gid"),
+    sums = flagged.groupBy(*keys).agg(
+        F.sum(plausible).alias("total"), F.count(plausible).alias("n"),
+        F.sum(age).alias("total_known"), F.count(age).alias("n_known"),
     )
-    # grouping_id bits: sexe=4, type_adherent=2, type_beneficiaire=1 (1 = rolled up).
-    # Every category of the members is a gid-0 row, so the three levels and
-    # the overall mean are combined on this small table and joined once.
-    m0 = levels.filter("gid = 0").select(*keys, F.col("m").alias("m0"))
-    m1 = levels.filter("gid = 1").select(
-        F.col("sexe").alias("__s1"), F.col("type_adherent").alias("__t1"), F.col("m").alias("m1")
-    )
-    m2 = levels.filter("gid = 3").select(F.col("sexe").alias("__s2"), F.col("m").alias("m2"))
-    overall = levels.filter("gid = 7").select(F.col("all_ages").alias("age_moy"))
-    small = (
-        m0.join(m1, m0["sexe"].eqNullSafe(m1["__s1"]) & m0["type_adherent"].eqNullSafe(m1["__t1"]), "left")
-        .join(m2, m0["sexe"].eqNullSafe(m2["__s2"]), "left")
-        .crossJoin(overall)  # one row
-        .select(*keys, "m0", "m1", "m2", "age_moy")
+
+    def mean(by: list[str], total: str = "total", n: str = "n") -> Column:
+        group = Window.partitionBy(*by)
+        return F.try_divide(F.sum(total).over(group), F.sum(n).over(group))
+
+    means = sums.select(
+        *keys, F.try_divide("total", "n").alias("m0"), mean(["type_adherent", "sexe"]).alias("m1"), mean(["sexe"]).alias("m2"),
+        mean([], "total_known", "n_known").alias("age_moy"),
     )
-    out = _attach(flagged, small, keys, ["m0", "m1", "m2", "age_moy"])
+    out = _attach(flagged, means, keys, ["m0", "m1", "m2", "age_moy"])
 
     tb = F.col("type_benef")
     m0c, m1c, m2c = F.col("m0"), F.col("m1"), F.col("m2")
@@ -235,10 +231,12 @@ PREPARED_MEMBER_COLUMNS = [
 def prepare_members(typed: DataFrame, year: int = INVENTORY_YEAR) -> DataFrame:
     """Typed members with flags, annualised base, repaired age and age bands.
 
-    No row is dropped; the inputs use ``age_corr`` as a member's age.
+    No row is dropped; the inputs use ``age_corr`` as a member's age. Without a
+    months column the annual base follows from the join month.
     """
-    flagged = annualised_base(member_flags(typed, year))
-    return repair_age(flagged).select(*PREPARED_MEMBER_COLUMNS)
+    annualised = annualised_base if "nombre_mois" in typed.columns else annualised_base_from_join_month
+    repaired = repair_age(annualised(member_flags(typed, year)))
+    return repaired.select(*[c for c in PREPARED_MEMBER_COLUMNS if c in repaired.columns])
 
 
 def current_members(typed: DataFrame) -> DataFrame:

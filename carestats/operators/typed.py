@@ -3,12 +3,13 @@
 Dates parse with the extract's pattern (impossible dates become null), decimal
 text with a comma or a point becomes a double, category spellings are mapped
 to their vocabulary ignoring case and accents. Ids are kept exactly as stored:
-the joins compare them as text.
+the joins compare them as text. A column absent from the raw extract is absent
+from the typed one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carestats import schema as S
@@ -22,29 +23,41 @@ from carestats.functions.parsing import (
 )
 
 
-def _mdy(name: str):
-    return parse_date(F.col(name), S.PATTERN_MDY, S.REGEX_MDY).alias(name)
+def _mdy(name: str) -> Column:
+    return parse_date(F.col(name), S.PATTERN_MDY, S.REGEX_MDY)
 
 
-def _ymd(name: str):
-    return parse_date(F.col(name), S.PATTERN_YMD, S.REGEX_YMD).alias(name)
+def _ymd(name: str) -> Column:
+    return parse_date(F.col(name), S.PATTERN_YMD, S.REGEX_YMD)
+
+
+def _typed(raw: DataFrame, names: list[str], rules: dict[str, Column]) -> DataFrame:
+    """Columns ``names`` of ``raw``, those with a rule typed by it, the others as stored."""
+    return raw.select(*[rules.get(n, F.col(n)).alias(n) for n in names if n in raw.columns])
 
 
 def typed_members(raw: DataFrame) -> DataFrame:
     """Members with dates, base, months and categories typed."""
-    return raw.select(
-        F.col("id_beneficiaire"),
-        F.col("id_adherent"),
-        canonical(F.col("type_adherent"), S.TYPE_ADHERENT).alias("type_adherent"),
-        canonical(F.col("type_beneficiaire"), S.TYPE_BENEFICIAIRE).alias("type_beneficiaire"),
-        _mdy("dnaissance"),
-        parse_sex(F.col("sexe")).alias("sexe"),
-        parse_decimal(F.col("assiette_cotisation")).alias("assiette_cotisation"),
-        _ymd("date_fermeture_droits"),
-        clean_text(F.col("ville")).alias("ville"),
-        _mdy("date_immatriculation"),
-        parse_int(F.col("nombre_mois")).alias("nombre_mois"),
-    )
+    return _typed(raw, S.MEMBERS_RAW.fieldNames(), _member_rules())
+
+
+def typed_member_log(raw: DataFrame) -> DataFrame:
+    """Member records as sent over time, typed like members, with their id and extraction time."""
+    return _typed(raw, ["id_envoi", "date_extraction", *S.MEMBERS_RAW.fieldNames()], _member_rules())
+
+
+def _member_rules() -> dict[str, Column]:
+    return {
+        "type_adherent": canonical(F.col("type_adherent"), S.TYPE_ADHERENT),
+        "type_beneficiaire": canonical(F.col("type_beneficiaire"), S.TYPE_BENEFICIAIRE),
+        "dnaissance": _mdy("dnaissance"),
+        "sexe": parse_sex(F.col("sexe")),
+        "assiette_cotisation": parse_decimal(F.col("assiette_cotisation")),
+        "date_fermeture_droits": _ymd("date_fermeture_droits"),
+        "ville": clean_text(F.col("ville")),
+        "date_immatriculation": _mdy("date_immatriculation"),
+        "nombre_mois": parse_int(F.col("nombre_mois")),
+    }
 
 
 def typed_agreements(raw: DataFrame) -> DataFrame:
@@ -52,14 +65,11 @@ def typed_agreements(raw: DataFrame) -> DataFrame:
 
     A null end date means open-ended; an end before the start is kept.
     """
-    return raw.select(
-        F.col("id_adherent_ald"),
-        F.col("id_beneficiaire_ald"),
-        F.col("rang_ald"),
-        F.upper(F.trim(F.col("code_ald_alc"))).alias("code_ald_alc"),
-        _ymd("date_debut_accord_ald"),
-        _ymd("date_fin_accord_ald"),
-    )
+    return _typed(raw, S.AGREEMENTS_RAW.fieldNames(), {
+        "code_ald_alc": F.upper(F.trim(F.col("code_ald_alc"))),
+        "date_debut_accord_ald": _ymd("date_debut_accord_ald"),
+        "date_fin_accord_ald": _ymd("date_fin_accord_ald"),
+    })
 
 
 CLAIM_DATES = ("date_debut_soin", "date_reception", "date_liquidation", "date_paiement")
@@ -70,23 +80,12 @@ def typed_claims(raw: DataFrame) -> DataFrame:
 
     Re-sent and corrected lines stay as rows; ``code_acte`` keeps its case.
     """
-    return raw.select(
-        F.col("id_prestation"),
-        F.col("id_adherent_c"),
-        F.col("id_beneficiaire_c"),
-        F.col("rang"),
-        *[_ymd(c) for c in CLAIM_DATES],
-        F.col("code_acte"),
-        clean_text(F.col("libelle_acte")).alias("libelle_acte"),
-        canonical(F.col("secteur_de_soins"), S.SECTEURS).alias("secteur_de_soins"),
-        canonical(F.col("type_acte"), S.TYPES_ACTE).alias("type_acte"),
-        F.col("coeff"),
-        F.col("quantite"),
-        F.col("prix_unitaire"),
-        F.col("taux_remboursement"),
-        F.col("montant_rembourse"),
-        F.col("montant_engage"),
-    )
+    return _typed(raw, S.CLAIMS_RAW.fieldNames(), {
+        **{c: _ymd(c) for c in CLAIM_DATES},
+        "libelle_acte": clean_text(F.col("libelle_acte")),
+        "secteur_de_soins": canonical(F.col("secteur_de_soins"), S.SECTEURS),
+        "type_acte": canonical(F.col("type_acte"), S.TYPES_ACTE),
+    })
 
 
 def typed_drugs(raw: DataFrame) -> DataFrame:
@@ -95,17 +94,8 @@ def typed_drugs(raw: DataFrame) -> DataFrame:
     ``code_medic`` stays as stored: a code that lost its leading zeros is
     another code.
     """
-    return raw.select(
-        F.col("id_delivrance"),
-        F.col("id_adherent_m"),
-        F.col("id_beneficiaire_m"),
-        F.col("rang_m"),
-        F.col("quantite_medic"),
-        F.col("taux_remboursement_m"),
-        F.col("prix_unitaire_m"),
-        clean_text(F.col("classe_therapeutique")).alias("classe_therapeutique"),
-        canonical(F.col("type_medicament"), S.TYPES_MEDICAMENT).alias("type_medicament"),
-        F.col("montant_rembourse_m"),
-        canonical(F.col("type_acte_m"), S.TYPES_ACTE).alias("type_acte_m"),
-        F.col("code_medic"),
-    )
+    return _typed(raw, S.DRUGS_RAW.fieldNames(), {
+        "classe_therapeutique": clean_text(F.col("classe_therapeutique")),
+        "type_medicament": canonical(F.col("type_medicament"), S.TYPES_MEDICAMENT),
+        "type_acte_m": canonical(F.col("type_acte_m"), S.TYPES_ACTE),
+    })

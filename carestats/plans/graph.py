@@ -2,7 +2,8 @@
 
 Each property builds a DataFrame plan on first use and returns the same plan
 afterwards, so a query that needs members, flags and claims shares one plan
-for each. Nothing here runs a Spark job.
+for each. Spark reads a file footer per extract to see its columns; nothing
+else runs here.
 """
 
 from __future__ import annotations
@@ -19,27 +20,34 @@ from carestats.sources import extracts
 class Extracts:
     """Typed and prepared frames of the four extracts in ``source_dir``."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, year: int = INVENTORY_YEAR):
+    def __init__(
+        self, spark: SparkSession, source_dir: str, year: int = INVENTORY_YEAR, raw: dict[str, DataFrame] | None = None
+    ):
+        """``raw`` gives extracts that were read elsewhere, by name; the others come from ``source_dir``."""
         self.spark = spark
         self.source_dir = source_dir
         self.year = year
+        self._raw = raw or {}
+
+    def raw(self, name: str) -> DataFrame:
+        return self._raw[name] if name in self._raw else extracts.read_extract(self.spark, self.source_dir, name)
 
     # typed extracts
     @cached_property
     def typed_members(self) -> DataFrame:
-        return typed.typed_members(extracts.read_members(self.spark, self.source_dir))
+        return typed.typed_members(self.raw("affilies"))
 
     @cached_property
     def typed_agreements(self) -> DataFrame:
-        return typed.typed_agreements(extracts.read_agreements(self.spark, self.source_dir))
+        return typed.typed_agreements(self.raw("accords_ald"))
 
     @cached_property
     def typed_claims(self) -> DataFrame:
-        return typed.typed_claims(extracts.read_claims(self.spark, self.source_dir))
+        return typed.typed_claims(self.raw("prestations"))
 
     @cached_property
     def typed_drugs(self) -> DataFrame:
-        return typed.typed_drugs(extracts.read_drugs(self.spark, self.source_dir))
+        return typed.typed_drugs(self.raw("delivrances"))
 
     # members
     @cached_property
@@ -65,7 +73,7 @@ class Extracts:
     # claims and drugs
     @cached_property
     def claims_cutoff(self) -> DataFrame:
-        raw = claims.raw_cutoff_prefilter(extracts.read_claims(self.spark, self.source_dir), self.year)
+        raw = claims.raw_cutoff_prefilter(self.raw("prestations"), self.year)
         return claims.claims_cutoff(typed.typed_claims(raw), self.year)
 
     @cached_property
@@ -89,7 +97,7 @@ class Extracts:
     def claim_lines(self) -> DataFrame:
         """Measures of the cut-off claims; the rate unit is applied after the join."""
         lines = claims.effective_quantity(self.claims_cutoff)
-        return consumption.line_measures(lines, consumption.CLAIM_LINES)
+        return consumption.line_measures(lines, consumption.CLAIM_LINES, default_ambulatory_share=0.8)
 
     @cached_property
     def drug_lines(self) -> DataFrame:

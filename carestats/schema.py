@@ -82,6 +82,21 @@ RAW_SCHEMAS = {
     "delivrances": DRUGS_RAW,
 }
 
+#: Columns without which an extract is of no use. Any other column may be absent: a replacement
+#: rule takes its place where an input needs it.
+REQUIRED_COLUMNS = {
+    "affilies": (
+        "id_beneficiaire", "type_adherent", "type_beneficiaire", "dnaissance", "sexe", "assiette_cotisation",
+        "date_immatriculation",
+    ),
+    "accords_ald": ("id_beneficiaire_ald", "date_debut_accord_ald", "date_fin_accord_ald"),
+    "prestations": (
+        "id_beneficiaire_c", "date_debut_soin", "code_acte", "quantite", "prix_unitaire", "taux_remboursement",
+        "montant_rembourse",
+    ),
+    "delivrances": ("id_beneficiaire_m", "quantite_medic", "taux_remboursement_m", "prix_unitaire_m", "code_medic"),
+}
+
 # Category vocabularies: the canonical spellings each category column maps to.
 TYPE_ADHERENT = ("Actif", "Retraité/Invalide", "Inactif", "Orphelin", "Veuf")
 TYPE_BENEFICIAIRE = (

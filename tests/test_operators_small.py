@@ -162,14 +162,16 @@ def test_redistribution_buckets_are_stable(spark):
     assert abs(hashed - 0x202CB962 / 2**32) < 1e-15
 
 
-def test_building_operators_runs_no_job(spark, sf0001):
+def test_building_plans_reads_footers_only(spark, sf0001):
     from carestats.plans import catalog
 
     sc = spark.sparkContext
     sc.setJobGroup("laziness", "building plans only")
     for name in ["prepared_members", "consumption_frequency", "ald_prevalence", "missing_profile", "repair_age"]:
         getattr(catalog, name)(spark, sf0001)
-    assert list(sc.statusTracker().getJobIdsForGroup("laziness")) == []
+    tracker = sc.statusTracker()
+    tasks = [tracker.getStageInfo(s).numTasks for j in tracker.getJobIdsForGroup("laziness") for s in tracker.getJobInfo(j).stageIds]
+    assert set(tasks) == {1} and len(tasks) <= 12  # one footer per extract that a plan reads
     sc.setJobGroup("", "")
 
 

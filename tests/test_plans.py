@@ -38,3 +38,14 @@ def test_frequency_reads_only_needed_columns_and_runs_no_python(spark, sf001):
     plan = _plan(catalog.consumption_frequency(spark, sf001))
     assert "libelle_acte" not in plan and "date_paiement" not in plan and "ville" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_members_are_not_shuffled_to_repair_ages(spark, sf001):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")  # every table counts as large
+    try:
+        plan = _plan(catalog.prepared_members(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("FileScan parquet") == 2
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan

@@ -42,6 +42,19 @@ def claims_cutoff(typed: DataFrame, year: int = INVENTORY_YEAR) -> DataFrame:
     return with_claim_years(out)
 
 
+def current_lines(typed: DataFrame) -> DataFrame:
+    """One row per claim line (``id_prestation``): the version settled last.
+
+    A missing settlement date counts as earliest; between versions settled on one day the
+    greatest row is taken, column by column with nulls least, so repeated rows and their order
+    change nothing. A line's few versions are compared by an aggregate, never listed.
+    """
+    columns = [c for c in typed.columns if c != "id_prestation"]
+    settled = F.coalesce("date_liquidation", F.lit("0001-01-01").cast("date")).alias("settled")
+    latest = typed.groupBy("id_prestation").agg(F.max(F.struct(settled, *columns)).alias("version"))
+    return latest.select("id_prestation", *[F.col(f"version.{c}").alias(c) for c in columns])
+
+
 def raw_cutoff_prefilter(raw: DataFrame, year: int = INVENTORY_YEAR) -> DataFrame:
     """Filter raw claim lines with a test the parquet reader can apply to its
     row-group statistics: every stage date, as yyyyMMdd text, is below the

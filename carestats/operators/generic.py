@@ -134,3 +134,24 @@ def clean_positive(df: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
         F.count_if(c.isNotNull() & bad).alias("n_nonpositive"),
     )
     return df.filter(c.isNotNull() & ~bad), report
+
+
+def clean_rows(df: DataFrame, required: Sequence[str] = (), positive: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Rows whose ``required`` columns are present and whose ``positive`` columns are above 0.
+
+    The second frame reports, per treated column, the rows that this column alone drops as
+    missing and as zero or negative (``column_name``, ``n_missing``, ``n_nonpositive``). Every
+    column is judged on all rows, so the order of the rules changes neither rows nor report.
+    """
+    columns = [*required, *positive]
+    require_columns(df, columns, "cleaning rows")
+    low = {c: F.col(c) <= 0 if c in positive else F.lit(False) for c in columns}
+    keep = F.lit(True)
+    for c in columns:
+        keep = keep & F.col(c).isNotNull() & ~low[c]
+    counts = df.agg(*[F.struct(
+        F.lit(c).alias("column_name"),
+        F.count_if(F.col(c).isNull()).alias("n_missing"),
+        F.count_if(F.col(c).isNotNull() & low[c]).alias("n_nonpositive"),
+    ).alias(f"c{i}") for i, c in enumerate(columns)])
+    return df.filter(keep), counts.select(F.inline(F.array(*counts.columns)))

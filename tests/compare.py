@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("affilies", "accords_ald", "prestations", "delivrances")
+TABLES = ("affilies", "accords_ald", "prestations", "delivrances", "envois_affilies")
 
 
 def duckdb_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -3,13 +3,16 @@
 A page is cut into blocks at its block-level tags. Each block is described by its number of
 words and the part of them that are links, by the same figures of the blocks before and after
 it, and by the region it lies in. A decision tree, grown from a small labelled table, keeps the
-blocks of the article.
+blocks of the article. Names such as "sidebar" put a container beside the main text, but never
+one that holds the article itself.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
+from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
@@ -30,7 +33,7 @@ MARKUP = re.compile(
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that form regions; others only separate blocks.
 CONTAINERS = frozenset("article aside blockquote body dialog div fieldset figure footer form header li main menu nav ol section table ul".split())
-NOT_MAIN = frozenset("aside dialog footer form menu nav".split())
+NOT_MAIN = frozenset("aside dialog footer menu nav".split())
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 #: Parts of class, id and role names that tell what a container holds.
 ASIDE_NAMES = frozenset(
@@ -40,8 +43,10 @@ ASIDE_NAMES = frozenset(
 )
 FRAME_NAMES = frozenset("contentinfo footer header masthead menu nav navbar navigation topbar".split())
 ARTICLE_NAMES = frozenset("article content entry main post story".split())
+#: A name that begins so tells what a container has or deals with, not what it is: has-sidebar, category-social.
+QUALIFIERS = frozenset("category has hide no show tag with without".split())
 
-#: The labelled table. Region: 1 in the article, 0 on a page that marks none, -1 elsewhere. Then
+#: The labelled table. Region: 1 in the article, 0 where nothing tells, -1 beside the main text. Then
 #: words and link density of the block before, the block itself and the one after; last, whether
 #: the block is main text. Blocks past either end of a page have no words and no links.
 LABELLED_BLOCKS = """
@@ -116,21 +121,81 @@ def is_main(block: tuple[float, ...]) -> bool:
     return bool(tree)
 
 
-def _region(tag: str, attributes: str, outer: int) -> int:
-    """The region that an element opens inside ``outer``: -1 beside the main text, 0 unknown, or
-    the rank of what marks it as main: 1 a name, 2 <main>, 3 <article>."""
-    names = {part for found in NAMES.findall(attributes) for part in re.split(r"[^a-z]+", "".join(found).lower())} if attributes else set()
-    if outer < 0 or tag in NOT_MAIN or names & ASIDE_NAMES:
-        return -1
-    if outer < 2 and (tag == "header" or names & FRAME_NAMES and not names & ARTICLE_NAMES):
-        return -1
-    return max(outer, {"article": 3, "main": 2}.get(tag, int(bool(names & ARTICLE_NAMES) and tag != "body")))
+@dataclass
+class Container:
+    """An element that forms a region.
+
+    ``rank`` tells what marks it as main: 1 a name, 2 <main>, 3 <article>. ``words`` are the unlinked
+    ones in it that lie in no aside, ``tagged`` and ``named`` those of the longest article in it.
+    """
+
+    parent: int
+    tag: str
+    rank: int = 0
+    aside: bool = False
+    frame: bool = False
+    words: int = 0
+    tagged: int = 0
+    named: int = 0
+
+
+def _container(parent: int, tag: str, attributes: str) -> Container:
+    names: set[str] = set()
+    if attributes and tag != "body":
+        for found in NAMES.findall(attributes):
+            for name in "".join(found).lower().split():
+                parts = re.findall("[a-z]+", name)
+                if parts and parts[0] not in QUALIFIERS:
+                    names.update(parts)
+    rank = {"article": 3, "main": 2}.get(tag, int(bool(names & ARTICLE_NAMES)))
+    return Container(parent, tag, rank, tag == "form" or bool(names & ASIDE_NAMES), tag == "header" or bool(names & FRAME_NAMES and not names & ARTICLE_NAMES))
+
+
+def find_regions(containers: list[Container], blocks: list[tuple[str, int, int, int]]) -> list[int]:
+    """The region of each container: -1 beside the main text, 0 unknown, or the highest rank around it.
+
+    What marks a container as aside does not count if it holds an article longer than those outside
+    all asides. If only a name marks that article, it must be longer than all text outside them. On a
+    page that marks no article and has no text outside them, no such mark counts.
+    """
+    for _, words, linked, own in blocks:
+        containers[own].words += words - linked
+    clear = 0
+    is_clear = [True] * len(containers)
+    for i, own in enumerate(containers[1:], 1):
+        is_clear[i] = is_clear[own.parent] and not (own.aside or own.frame or own.tag in NOT_MAIN)
+    for i in range(len(containers) - 1, 0, -1):
+        own, outer = containers[i], containers[containers[i].parent]
+        beside = own.aside or own.frame
+        tagged, named = own.tagged, own.named
+        if own.rank > 1:
+            own.tagged = max(tagged, own.words)
+        elif own.rank:
+            own.named = max(named, own.words)
+        if own.tag in NOT_MAIN:
+            continue
+        if own.rank and is_clear[i]:
+            clear = max(clear, own.words)
+        # An article that is marked as aside itself, such as a comment, tells nothing of what is around it.
+        outer.tagged = max(outer.tagged, tagged if beside else own.tagged)
+        outer.named = max(outer.named, named if beside else own.named)
+        if not beside:
+            outer.words += own.words
+    unmarked = not containers[0].words and not any(own.rank for own in containers)
+    regions = [0]
+    for own in containers[1:]:
+        outer = regions[own.parent]
+        beside = own.aside or own.frame and outer < 2
+        holds_article = unmarked or own.tagged > clear or own.named > containers[0].words
+        regions.append(-1 if outer < 0 or own.tag in NOT_MAIN or beside and not holds_article else max(outer, own.rank))
+    return regions
 
 
 def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
     """The page's blocks in order: text with white space as single spaces, words, linked words, region."""
     blocks: list[tuple[str, int, int, int]] = []
-    stack = [("", 0)]
+    containers = [Container(0, "")]
+    stack = [0]
     parts: list[str] = []
     linked = link_from = 0
     in_link = False
@@ -142,7 +207,7 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
                 linked += len(" ".join(parts[link_from:]).split())
             words = html.unescape("".join(parts)).split()
             if words:
-                blocks.append((" ".join(words), len(words), min(linked, len(words)), stack[-1][1]))
+                blocks.append((" ".join(words), len(words), min(linked, len(words)), stack[-1]))
             parts.clear()
         linked = link_from = 0
 
@@ -160,23 +225,31 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
             close()
             if tag in CONTAINERS:
                 if not found[2]:
-                    stack.append((tag, _region(tag, found[4], stack[-1][1])))
-                elif any(tag == own for own, _ in stack):
-                    while stack.pop()[0] != tag:
+                    containers.append(_container(stack[-1], tag, found[4]))
+                    stack.append(len(containers) - 1)
+                elif any(tag == containers[own].tag for own in stack):
+                    while containers[stack.pop()].tag != tag:
                         pass
     parts.append(page[at:])
     close()
-    return blocks
+    regions = find_regions(containers, blocks)
+    return [(text, words, linked, regions[own]) for text, words, linked, own in blocks]
 
 
 def main_text(page: str) -> str:
-    """The article of ``page``: its main blocks in page order, joined by single spaces."""
+    """The article of ``page``: its main blocks in page order, joined by single spaces.
+
+    Of the marks of main text, that with the most unlinked words under it marks the article.
+    """
     blocks = text_blocks(page)
-    rank = max((region for *_, region in blocks), default=0)
+    size = Counter({rank: 0 for rank in (3, 2, 1)})
+    for _, words, linked, region in blocks:
+        size[region] += words - linked
+    article = max((3, 2, 1), key=size.__getitem__)
     figures = [(0, 0.0), *((words, linked / words) for _, words, linked, _ in blocks), (0, 0.0)]
     return " ".join(
         text for i, (text, _, _, region) in enumerate(blocks)
-        if is_main((min(region, 1) if region == rank else -1, *figures[i], *figures[i + 1], *figures[i + 2]))
+        if is_main((int(region == article) if region >= 0 else -1, *figures[i], *figures[i + 1], *figures[i + 2]))
     )
 
 

@@ -94,3 +94,24 @@ def test_the_main_text_leaves_out_what_surrounds_the_article():
     assert main_text.main_text(page) == " ".join(("Head " + prose.replace("&amp;", "&") + "End.").split())
     assert main_text.main_text(page.replace("article", "div")).startswith("Head Plain words")
     assert main_text.main_text("") == main_text.main_text("<p") == ""
+
+
+def test_names_of_what_surrounds_the_article_do_not_hide_it():
+    prose = "Plain words of a long article follow one another here. " * 8
+    text = " ".join(prose.split())
+    article = f"<article><p>{prose}</article>"
+    for page in (
+        f"<body class='single-post has-sidebar'>{article}</body>", f"<body class='widget'><p>{prose}</body>", f"<div class='layout sidebar-right'><div class='social'>{article}</div></div>",
+        f"<article class='post category-social'><p>{prose}</article>", f"<form id='page-widget'><div class='content'><p>{prose}</div></form>", f"<div class='widget'><p>{prose}</div>",
+        f"{article}<div class='related'><article class='card'><p>Another tale of few words</article></div>",
+        f"<div class='post'><p>{prose}</div><div id='comments'><article class='comment'><p>{prose * 2}</article></div>",
+    ):
+        assert main_text.main_text(page) == text, page
+
+
+def test_text_outside_the_marked_article_is_judged_too():
+    prose = "Plain words of a long article follow one another here. " * 8
+    text = " ".join(prose.split())
+    assert main_text.main_text(f"<h1>The head of it</h1><p>{prose}<div class='content'><p>{prose * 2}</div>") == f"The head of it {text} {text} {text}"
+    cards = "<article><a href='/a'>Another tale</a></article><article><a href='/b'>One more tale</a></article>"
+    assert main_text.main_text(f"<main><h1>The head of it</h1><p>{prose}<p>{prose}{cards}</main>") == f"The head of it {text} {text}"

@@ -27,7 +27,7 @@ MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|title|noscript|template|textarea|select|button|svg|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][a-z0-9]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
-    r"|<[/!?a-z][^>]*>",
+    r"|<[/!?a-z][^>]*(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -62,6 +62,18 @@ LABELLED_BLOCKS = """
 1  50 0.0   4 1.0   5 1.0 0
 1   6 1.0   5 1.0   0 0.0 0
 1   3 1.0  30 0.0  20 0.0 1
+1   3 1.0   4 0.0  60 0.0 1
+1   5 1.0   3 0.0   0 0.0 1
+1   3 1.0   2 0.0   4 1.0 1
+1   9 1.0   8 1.0   9 1.0 0
+1  60 0.0   9 1.0   8 1.0 0
+1   1 1.0   3 0.0   1 1.0 1
+1   2 1.0   4 0.0   0 0.0 1
+1   7 1.0   4 0.0   8 1.0 1
+1  12 0.0   6 1.0  20 0.0 1
+1  70 0.0   2 1.0  90 0.0 1
+1   8 0.0   5 1.0   8 0.0 1
+1  60 0.0   4 1.0   0 0.0 0
 0   0 0.0   2 1.0   1 1.0 0
 0   2 1.0   1 1.0   3 1.0 0
 0   1 1.0   5 0.0   2 1.0 0
@@ -72,10 +84,60 @@ LABELLED_BLOCKS = """
 0  50 0.1   4 0.0  65 0.0 1
 0  65 0.0  25 0.2  12 0.5 1
 0  25 0.2  12 0.6   3 1.0 0
-0  40 0.0   6 0.0   0 0.0 0
+0  40 0.0   6 0.0   0 0.0 1
+0  60 0.0  18 0.0   0 0.0 1
+0  50 0.0   8 0.0   2 1.0 1
 0  30 0.0   5 0.8   0 0.0 0
-0   0 0.0   4 0.0   5 0.0 0
-0   4 0.0   5 0.0   3 0.0 0
+0   0 0.0   4 0.0   5 0.0 1
+0   4 0.0   5 0.0   3 0.0 1
+0   5 0.0   3 0.0   0 0.0 1
+0   0 0.0  10 0.0  14 0.0 1
+0  10 0.0  14 0.0   9 0.0 1
+0  14 0.0   9 0.0  20 0.0 1
+0   9 0.0  20 0.0  12 0.0 1
+0  20 0.0  12 0.0   0 0.0 1
+0   2 1.0  10 0.0  12 0.0 1
+0  12 0.0  11 0.0   2 1.0 1
+0   2 1.0  16 0.0   2 1.0 1
+0   0 0.0   7 0.0   0 0.0 1
+0   2 1.0   4 0.0   0 0.0 0
+0   1 1.0   3 0.0   0 0.0 0
+0   2 1.0  14 0.0   0 0.0 1
+0   2 0.0   2 0.0   1 0.0 1
+0   1 0.0   3 0.0   2 0.0 1
+0   0 0.0   2 0.0   1 0.0 1
+0   1 0.0   1 0.0   0 0.0 1
+0   9 1.0   8 1.0   9 1.0 0
+0  20 1.0  12 1.0  15 1.0 0
+0   1 1.0   3 1.0   8 1.0 0
+0   8 1.0   1 1.0   7 1.0 0
+0   2 1.0   5 1.0   8 0.0 0
+0  12 1.0   5 1.0   9 0.0 0
+0  25 1.0  20 1.0  30 1.0 0
+0  30 1.0   6 1.0  12 0.0 0
+0   5 0.0   4 1.0   6 0.0 1
+0  15 0.0   5 1.0   5 0.0 1
+0  60 0.0   9 1.0   8 1.0 0
+0   9 1.0   8 1.0  60 0.0 0
+0   1 1.0  40 0.0   0 0.0 1
+0   3 1.0  90 0.0   0 0.0 1
+0   1 1.0   6 0.0  50 0.0 1
+0   2 1.0   5 0.0  70 0.0 1
+0   2 1.0   3 0.0  12 0.0 1
+0   3 1.0   2 0.0   4 0.0 1
+0  12 1.0   4 0.0   3 0.0 1
+0   4 1.0   3 0.0   1 0.0 1
+0   2 1.0   2 0.0   3 1.0 0
+0   2 1.0   4 0.0   6 1.0 0
+0   7 1.0   4 0.0   8 1.0 0
+0   6 1.0   3 0.0   0 0.0 0
+0   1 1.0   4 0.0   6 0.0 1
+0   1 1.0   3 0.0   2 0.0 1
+0   1 1.0   2 1.0  60 0.0 0
+0   0 0.0   1 1.0  70 0.0 0
+0  12 0.0   3 1.0  10 0.0 1
+0  60 0.0   4 1.0  70 0.0 1
+0  10 0.0   6 1.0   0 0.0 0
 0   0 0.0  40 0.0   0 0.0 1
 0   3 1.0  20 0.9   2 1.0 0
 0  22 0.0  18 0.0  24 0.0 1
@@ -89,7 +151,7 @@ LABELLED_BLOCKS = """
 """
 
 
-def grow_tree(x: np.ndarray, y: np.ndarray, depth: int = 6) -> tuple | int:
+def grow_tree(x: np.ndarray, y: np.ndarray, depth: int = 8) -> tuple | int:
     """A decision tree by Gini impurity: a label, or (feature, limit, tree up to it, tree above it)."""
     if depth == 0 or y.min() == y.max():
         return int(2 * y.sum() >= len(y))

@@ -115,3 +115,10 @@ def test_text_outside_the_marked_article_is_judged_too():
     assert main_text.main_text(f"<h1>The head of it</h1><p>{prose}<div class='content'><p>{prose * 2}</div>") == f"The head of it {text} {text} {text}"
     cards = "<article><a href='/a'>Another tale</a></article><article><a href='/b'>One more tale</a></article>"
     assert main_text.main_text(f"<main><h1>The head of it</h1><p>{prose}<p>{prose}{cards}</main>") == f"The head of it {text} {text}"
+
+
+def test_short_paragraphs_of_an_unmarked_page_are_main_text():
+    lines = ["The visit", "Are you there?", "No.", "Then who is it that answers me from behind the door?", "Nobody.", "First the bread", "then the salt", "And so they went home and never spoke of it again."]
+    links = "".join(f"<li><a href='/{i}'>{'Some other page ' * i}</a></li>" for i in range(1, 5))
+    page = f"<ul>{links}</ul><h1>{lines[0]}</h1>" + "".join(f"<p>{line}</p>" for line in lines[1:5]) + "".join(f"<li>{line}</li>" for line in lines[5:7]) + f"<p>{lines[7]}</p>"
+    assert main_text.main_text(page) == main_text.main_text(f"{page}<ul>{links}</ul>") == " ".join(lines)

@@ -21,6 +21,10 @@ from carestats.llm.toxicity import held_out
 UNKNOWN = "und"
 #: The training sample: documents per language, and characters that each gives at most.
 SAMPLE_DOCUMENTS, SAMPLE_CHARS = 40, 1_000
+#: Further documents per language that show how many phrases texts outside the sample need.
+OTHER_DOCUMENTS = 200
+#: A text is foreign if it needs this many times the phrases that nine of ten labelled ones do with.
+FOREIGN_FACTOR = 2.2
 #: Texts are parsed in pieces of this many bytes, so that many advance side by side.
 PIECE = 256
 #: Codes of the automata: padding, word gap, any byte beyond the sample's, then the sample's bytes.
@@ -132,17 +136,17 @@ def phrase_counts(texts: pa.Array, parsers: PhraseParsers) -> tuple[np.ndarray,
     return totals, length
 
 
-def learn_languages(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, chars: int = SAMPLE_CHARS) -> PhraseParsers:
-    """Parsers from a labelled sample: for each language up to ``documents`` texts, ``chars`` of each.
+def labelled_texts(docs: DataFrame, skipped: int, documents: int, chars: int) -> dict[str, list[str]]:
+    """For each language up to ``documents`` texts, ``chars`` of each, after the first ``skipped`` ones.
 
-    Rows without language, text or id teach nothing. The sample's size does not depend on the
-    corpus; which documents it takes is decided on ids and lengths alone.
+    Rows without language, text or id are left out. Which documents it takes is decided on ids and
+    lengths alone.
     """
     chosen = (
         docs.where("text IS NOT NULL AND lang IS NOT NULL AND doc_id IS NOT NULL AND lang != 'und'")
         .select("doc_id", "lang", (F.length("text") < chars).alias("short"))
         .withColumn("nth", F.row_number().over(Window.partitionBy("lang").orderBy("short", F.xxhash64("doc_id"), "doc_id")))
-        .where(F.col("nth") <= documents).select("doc_id", "lang").distinct()
+        .where(F.col("nth") <= skipped + documents).groupBy("doc_id", "lang").agg(F.min("nth").alias("nth")).where(F.col("nth") > skipped).drop("nth")
     )
     sample = (
         docs.select("doc_id", "lang", F.substring("text", 1, chars).alias("text")).where("text IS NOT NULL")
@@ -151,15 +155,38 @@ def learn_languages(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, chars: i
     texts = defaultdict(list)
     for row in sorted(sample):
         texts[row.lang].append(row.text)
-    return build_parsers(texts)
+    return texts
+
+
+def learn_languages(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, chars: int = SAMPLE_CHARS) -> PhraseParsers:
+    """Parsers from a labelled sample: for each language up to ``documents`` texts, ``chars`` of each.
+
+    The sample's size does not depend on the corpus.
+    """
+    return build_parsers(labelled_texts(docs, 0, documents, chars))
+
+
+def foreign_phrase_rate(docs: DataFrame, parsers: PhraseParsers) -> float:
+    """The phrase rate above which a long text is in none of the languages of ``learn_languages(docs)``.
+
+    It follows from labelled texts outside the sample, in the language that needs most phrases.
+    Without such texts it is 1, which no text exceeds.
+    """
+    rates = []
+    for texts in labelled_texts(docs, SAMPLE_DOCUMENTS, OTHER_DOCUMENTS, SAMPLE_CHARS).values():
+        counts, length = phrase_counts(pa.array(texts, pa.string()), parsers)
+        if (length > 0).any():
+            rates.append(np.quantile((counts.min(axis=0) / np.maximum(1, length))[length > 0], 0.9))
+    return min(1.0, FOREIGN_FACTOR * float(max(rates, default=1.0)))
 
 
 def identify_languages(docs: DataFrame, parsers: PhraseParsers) -> DataFrame:
-    """All columns of ``docs`` and ``language``, ``language_score`` and ``phrase_rate`` of the whole text.
+    """All columns of ``docs`` and ``language``, ``language_score``, ``phrase_rate`` and ``n_letters`` of the whole text.
 
     ``language`` is ``und`` for a null text, one without letters, or if no language was learnt;
     equal counts go to the first language by name. The score is the runner-up's share of the
-    phrases of both, one half where they tie. ``phrase_rate`` is phrases per letter or gap.
+    phrases of both, one half where they tie. ``phrase_rate`` is phrases per letter or gap,
+    and ``n_letters`` how many of these there are, in bytes.
     Columns of ``docs`` with these names are replaced.
     """
     names = np.array([*parsers.languages, UNKNOWN], object)
@@ -172,9 +199,9 @@ def identify_languages(docs: DataFrame, parsers: PhraseParsers) -> DataFrame:
         ranked = np.sort(np.vstack([counts, counts[-1:]]) if len(counts) else np.zeros((2, len(texts))), axis=0)
         least, second = np.where(blank, 0.0, ranked[:2])
         best = np.where(blank, len(names) - 1, counts.argmin(axis=0) if len(counts) else 0)
-        return [pa.array(names[best], pa.string()), second / np.maximum(1, second + least), least / np.maximum(1, length)]
+        return [pa.array(names[best], pa.string()), second / np.maximum(1, second + least), least / np.maximum(1, length), length]
 
-    return add_columns(docs, {"language": "string", "language_score": "double", "phrase_rate": "double"}, identify)
+    return add_columns(docs, {"language": "string", "language_score": "double", "phrase_rate": "double", "n_letters": "long"}, identify)
 
 
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -194,7 +194,7 @@ def identify_languages(docs: DataFrame, parsers: PhraseParsers) -> DataFrame:
     def identify(texts: pa.Array) -> list:
         counts, length = phrase_counts(texts, parsers)
         blank = (length == 0) | (len(parsers.languages) == 0)
-        for i in np.flatnonzero(~blank & (length < 64)):
+        for i in np.flatnonzero(~blank):
             blank[i] = not any(map(str.isalpha, texts[int(i)].as_py()))
         ranked = np.sort(np.vstack([counts, counts[-1:]]) if len(counts) else np.zeros((2, len(texts))), axis=0)
         least, second = np.where(blank, 0.0, ranked[:2])

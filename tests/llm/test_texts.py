@@ -43,11 +43,13 @@ def test_edited_texts_take_their_end_from_the_next_document(spark):
     assert fingerprints.compare_with_edits(docs.where("false")).count() == 0
 
 
-def test_a_text_without_letters_has_no_language(odd_docs, no_docs):
+def test_a_text_without_letters_has_no_language(spark, odd_docs, no_docs):
     parsers = languages.build_parsers({"en": ["the cat sat on the mat and slept all day"], "de": ["die katze schläft den ganzen tag auf der matte"]})
     got = {r.text: r.language for r in languages.identify_languages(odd_docs, parsers).collect()}
     assert got[None] == got[""] == got["?!"] == got["   "] == "und"
     assert got["die katze schläft 日本語 é \x1c z"] == "de" and got["the cat sat on the mat and then it slept all day long " * 30] == "en"
+    signs = spark.createDataFrame([("—" * 22,), ("😀" * 40,), ("12,50 € " * 16,), ("— " * 500 + "katze",)], "text string")
+    assert [r.language for r in languages.identify_languages(signs, parsers).collect()] == ["und", "und", "und", "de"]
     nothing = languages.identify_languages(odd_docs, languages.learn_languages(no_docs))
     assert {r.language for r in nothing.collect()} == {"und"}
 

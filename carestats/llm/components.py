@@ -52,10 +52,11 @@ def nearest_reach(linked: np.ndarray) -> np.ndarray:
 
 
 def resolve_groups(classes: DataFrame, found: DataFrame) -> DataFrame:
-    """``classes`` (key, least_id, copies) with ``n_links`` and ``group_id``.
+    """``classes`` (key, least_id, copies) with ``n_links``, ``group_id`` and ``group_key``.
 
     ``found`` has partial results: a class's links to rows of others, and a class it is linked
-    with, ``reach``. Links to equal rows count too; the group is the smallest id that links lead to.
+    with, ``reach``. Links to equal rows count too; the group is the smallest id that links lead to,
+    null being the largest, and the smallest key with that id.
     """
     links = found.groupBy("key").agg(F.sum("links").alias("links"))
     components = connected_components(found.select(F.col("key").alias("a"), F.col("reach").alias("b")))
@@ -63,5 +64,6 @@ def resolve_groups(classes: DataFrame, found: DataFrame) -> DataFrame:
         classes.join(links, "key", "left").join(components.withColumnRenamed("node", "key"), "key", "left")
         .withColumn("component", F.coalesce("component", "key"))
     )
-    least = grouped.groupBy("component").agg(F.min("least_id").alias("group_id"))
+    first = F.min(F.struct(F.col("least_id").isNull(), F.col("least_id").alias("group_id"), F.col("key").alias("group_key")))
+    least = grouped.groupBy("component").agg(first.alias("first")).select("component", "first.group_id", "first.group_key")
     return grouped.join(least, "component").withColumn("n_links", F.col("copies") - 1 + F.coalesce("links", F.lit(0))).drop("links", "component")

@@ -163,10 +163,9 @@ def near_duplicate_links(docs: DataFrame, classes: DataFrame, similarity: float,
     path = new_run_dir(spark, "near-documents")
     steps_of(classes).write.parquet(path)
     steps = spark.read.parquet(path)
-    texts = (
-        docs.select("doc_id", text_key().alias("key"), "text")
-        .join(classes.select("key", F.col("least_id").alias("doc_id")).join(steps, "key", "left_semi"), ["key", "doc_id"])
-    )
+    compared = classes.select(F.col("key").alias("own"), "least_id").join(steps.select(F.col("key").alias("own")), "own", "left_semi")
+    keyed = docs.select("doc_id", text_key().alias("key"), "text")
+    texts = keyed.join(compared, (F.col("key") == F.col("own")) & F.col("doc_id").eqNullSafe(F.col("least_id"))).select("key", "text")
     sets = add_columns(texts, {"grams": "binary"}, lambda own: [_set_bytes(own, words)]).select("key", "grams").dropDuplicates(["key"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,7 +201,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, words: int
     Returns doc_id, key, class_id (the smallest id with this text), n_links (other documents
     whose similarity to it reaches ``similarity``, equal texts included), group_id (the smallest id
     that links lead to) and kept (whether it is that document). Words are compared with A-Z in lower
-    case. Null and empty texts link with nothing and are kept. A null id counts as the largest.
+    case. Null and empty texts link with nothing and are kept. A null id counts as the largest; of
+    several texts with the smallest id of a group, one is kept.
     """
     spark = docs.sparkSession
     path = new_run_dir(spark, "near-documents")
@@ -218,7 +218,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, words: int
         F.when(alone, F.col("doc_id")).otherwise(F.col("least_id")).alias("class_id"),
         F.when(alone, F.lit(0)).otherwise(F.col("n_links")).cast("long").alias("n_links"),
         F.when(alone, F.col("doc_id")).otherwise(F.col("group_id")).alias("group_id"),
-        (alone | F.col("doc_id").eqNullSafe(F.col("group_id"))).alias("kept"),
+        (alone | F.col("doc_id").eqNullSafe(F.col("group_id")) & (F.col("key") == F.col("group_key"))).alias("kept"),
     )
 
 

@@ -40,6 +40,14 @@ def test_odd_documents_join(odd_docs, no_docs):
     assert near_documents.near_duplicates(no_docs).count() == 0
 
 
+def test_near_copies_without_an_id_are_found(spark):
+    copies = {name: [" ".join([*(f"{name}{i}" for i in range(100)), end]) for end in ("one", "two")] for name in "ab"}
+    docs = spark.createDataFrame([(1, copies["a"][0]), (None, copies["a"][1]), (None, copies["b"][0]), (None, copies["b"][1])], "doc_id long, text string")
+    got = near_documents.near_duplicates(docs).collect()
+    assert [r.n_links for r in got] == [1] * 4
+    assert sorted((r.doc_id or 0, r.group_id or 0) for r in got if r.kept) == [(0, 0), (1, 1)]
+
+
 def test_links_of_vectors_against_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(near_vectors, "BLOCK", 16)
     rng = np.random.default_rng(3)

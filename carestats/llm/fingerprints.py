@@ -85,7 +85,7 @@ def with_successors(docs: DataFrame) -> DataFrame:
     ids are ordered by the hash of their text; null ids come last.
     """
     ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key = F.coalesce("doc_id", F.lit(-(1 << 63)))
+    key = F.greatest("doc_id", F.lit(1 - (1 << 63)))
     cuts = docs.agg(F.percentile_approx(-key, [i / ranges for i in range(1, ranges)] or [1.0], 100 * ranges)).first()[0] or []
     cuts = np.unique(np.array(cuts, np.int64)) if ranges > 1 else np.zeros(0, np.int64)
 

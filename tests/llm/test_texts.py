@@ -43,6 +43,16 @@ def test_edited_texts_take_their_end_from_the_next_document(spark):
     assert fingerprints.compare_with_edits(docs.where("false")).count() == 0
 
 
+def test_fingerprints_of_odd_documents(odd_docs):
+    got = fingerprints.compare_with_edits(odd_docs).collect()
+    assert sorted((r.doc_id or 0, r.n_chars) for r in got) == sorted((r.doc_id or 0, len(r.text or "")) for r in odd_docs.collect())
+    # The document without an id is the last one; the one with the largest id follows it.
+    texts = {r.doc_id: r.text for r in odd_docs.collect()}
+    half = len(texts[None]) // 2
+    edited = texts[None][: len(texts[None]) - half] + texts[10][:half]
+    assert [r.edited_sha256 for r in got if r.doc_id is None] == [hashlib.sha256(edited.encode()).hexdigest()]
+
+
 def test_a_text_without_letters_has_no_language(spark, odd_docs, no_docs):
     parsers = languages.build_parsers({"en": ["the cat sat on the mat and slept all day"], "de": ["die katze schläft den ganzen tag auf der matte"]})
     got = {r.text: r.language for r in languages.identify_languages(odd_docs, parsers).collect()}

@@ -6,6 +6,7 @@ whole-stage code generation and never leaves the JVM.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -51,6 +52,15 @@ def parse_date(c: Column, pattern: str, regex: str) -> Column:
     return F.when(t.rlike(regex), F.to_date(F.try_to_timestamp(t, F.lit(pattern))))
 
 
+def pattern_shape(pattern: str) -> str:
+    """The regular expression of dates written in ``pattern``: as many digits as it has letters,
+    or one or two for a single letter."""
+    parts = re.findall(r"y+|M+|d+|[^yMd]+", pattern)
+    return "^" + "".join(
+        re.escape(p) if p[0] not in "yMd" else "[0-9]{1,2}" if len(p) == 1 else f"[0-9]{{{len(p)}}}" for p in parts
+    ) + "$"
+
+
 def parse_decimal(c: Column) -> Column:
     """Optional minus, digits and an optional ',' or '.' decimal part, as a double."""
     t = F.trim(c)

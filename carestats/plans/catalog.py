@@ -424,19 +424,10 @@ def clean_positive_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.clean_positive_report(Extracts(spark, source_dir).typed_claims)
 
 
-MDY = ("MM/dd/yyyy", S.PATTERN_MDY, S.REGEX_MDY)
-YMD = ("yyyyMMdd", S.PATTERN_YMD, S.REGEX_YMD)
-DATE_COLUMNS = {
-    "affilies": {"dnaissance": MDY, "date_immatriculation": MDY, "date_fermeture_droits": YMD},
-    "accords_ald": {"date_debut_accord_ald": YMD, "date_fin_accord_ald": YMD},
-    "prestations": {c: YMD for c in ("date_debut_soin", "date_reception", "date_liquidation", "date_paiement")},
-}
-
-
 def date_format_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every date column of the raw extracts checked against its pattern."""
     out = None
-    for table, cols in DATE_COLUMNS.items():
+    for table, cols in S.DATE_COLUMNS.items():
         part = quality.date_format_check(extracts.read_extract(spark, source_dir, table), table, cols)
         out = part if out is None else out.unionByName(part)
     return out

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carestats import INVENTORY_YEAR
 from carestats.operators import consumption, inputs
 from carestats.plans.graph import Extracts
 from carestats.plans.jobs import _run_all, _write_parquet, freeze_prepared
 from carestats.session import new_run_dir
-from carestats.sources.positions import read_text_extracts
+from carestats.sources.positions import COLUMN_POSITIONS, read_text_extracts
 
 #: Every input: how it is computed from the prepared extracts, and its key columns.
 INPUTS: dict[str, tuple[Callable[[Extracts], DataFrame], tuple[str, ...]]] = {
@@ -72,7 +73,17 @@ def inputs_from_tables(spark: SparkSession, source_dir: str, output_dir: str | N
     return write_inputs(Extracts(spark, source_dir), new_run_dir(spark, "inputs", output_dir))
 
 
-def inputs_from_text(spark: SparkSession, paths: dict[str, str], output_dir: str | None = None) -> DataFrame:
-    """Every input from delimited text extracts (``{extract name: path}``), columns found by position."""
-    x = Extracts(spark, "", raw=read_text_extracts(spark, paths))
+def inputs_from_text(
+    spark: SparkSession,
+    paths: Mapping[str, str],
+    output_dir: str | None = None,
+    positions: Mapping[str, Mapping[str, int]] = COLUMN_POSITIONS,
+    date_pattern: str | None = None,
+    year: int = INVENTORY_YEAR,
+) -> DataFrame:
+    """Every input for ``year`` from delimited text extracts (``{extract name: path}``).
+
+    Columns are found by position and dates by their pattern; both default to the source system's.
+    """
+    x = Extracts(spark, "", year, raw=read_text_extracts(spark, paths, positions, date_pattern))
     return write_inputs(x, new_run_dir(spark, "inputs_from_text", output_dir))

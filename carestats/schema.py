@@ -118,6 +118,7 @@ ACTIVE = "Actif"
 RETIRED = "Retraité/Invalide"
 WIDOWED = "Veuf"
 AMBULATORY = "Ambulatoire"
+HOSPITAL = "Hospitalisation"
 PHARMACY_LABEL = "Pharmacie"
 
 # Date patterns of the extracts: Spark pattern and the regular expression a
@@ -127,6 +128,15 @@ REGEX_MDY = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 PATTERN_YMD = "yyyyMMdd"
 REGEX_YMD = r"^[0-9]{8}$"
 
+#: The date columns of each extract: how users know the pattern, Spark's pattern and the shape.
+MDY = ("MM/dd/yyyy", PATTERN_MDY, REGEX_MDY)
+YMD = ("yyyyMMdd", PATTERN_YMD, REGEX_YMD)
+DATE_COLUMNS = {
+    "affilies": {"dnaissance": MDY, "date_immatriculation": MDY, "date_fermeture_droits": YMD},
+    "accords_ald": {"date_debut_accord_ald": YMD, "date_fin_accord_ald": YMD},
+    "prestations": {c: YMD for c in ("date_debut_soin", "date_reception", "date_liquidation", "date_paiement")},
+}
+
 # Demographic cells: chronic-illness flag x sex x five-year age band.
 ALD_VALUES = (0, 1)
 AGE_BANDS = tuple(range(1, 23))

@@ -11,7 +11,7 @@ from carestats.plans import catalog, jobs
 
 def _copy(data_root, target, *names):
     for name in names:
-        shutil.copy(f"{data_root}/sf0.001/{name}.parquet", target / f"{name}.parquet")
+        shutil.copyfile(f"{data_root}/sf0.001/{name}.parquet", target / f"{name}.parquet")
     return str(target)
 
 

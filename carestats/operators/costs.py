@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carestats import INVENTORY_YEAR
 from carestats import schema as S
-from carestats.operators.claims import is_pharmacy
+from carestats.operators.claims import claims_cutoff, effective_quantity, is_pharmacy
 
 OTHER = "Autre"
 KINDS_OF_CARE = (S.PHARMACY_LABEL, *S.TYPES_ACTE, OTHER)
@@ -89,3 +89,31 @@ def ultimate_amounts(current: DataFrame, year: int = INVENTORY_YEAR) -> DataFram
         F.make_date(F.floor(F.col("care") / 4).cast("int"), (F.col("care") % 4 * 3 + 1).cast("int"), F.lit(1)).alias("trimestre_soin"),
         "montant_recu", factor.alias("facteur"), (F.col("montant_recu") * factor).alias("montant_ultime"),
     )
+
+
+def cost_changes(current: DataFrame, insured: DataFrame, year: int = INVENTORY_YEAR) -> DataFrame:
+    """Reimbursed cost per act in ``year`` and the year before, and what changed it.
+
+    ``current`` has one row per claim line; each year is seen as at its own end. ``insured`` is one
+    row with the persons insured at the start and the end of ``year``. The effects of population,
+    quantity per person and amount per unit add up to the change. An act without quantity before,
+    or without anyone insured, changes by quantity alone.
+    """
+    last_seen = F.year(F.greatest("date_debut_soin", "date_reception", "date_liquidation"))
+    lines = effective_quantity(claims_cutoff(current, year)).where(
+        (F.col("annee_date_debut_soin") == year) | ((F.col("annee_date_debut_soin") == year - 1) & (last_seen == year - 1))
+    )
+    before = F.col("annee_date_debut_soin") == year - 1
+    sums = {"m0": (before, "montant_rembourse"), "m1": (~before, "montant_rembourse"), "q0": (before, "quantite_calcule"), "q1": (~before, "quantite_calcule")}
+    acts = lines.groupBy("code_acte").agg(*[
+        F.coalesce(F.sum(F.when(when, F.col(value))), F.lit(0)).cast("double").alias(name) for name, (when, value) in sums.items()
+    ])
+    known = (F.col("q0") != 0) & (F.col("n0") != 0)
+    m0, m1 = F.col("m0"), F.col("m1")
+    same_use, same_price = m0 * F.try_divide("n1", "n0"), m0 * F.try_divide("q1", "q0")
+    return acts.crossJoin(F.broadcast(insured)).select(  # one row
+        "code_acte", m0.alias(f"montant_{year - 1}"), m1.alias(f"montant_{year}"),
+        F.round(F.when(known, same_use - m0).otherwise(0.0), 6).alias("effet_population"),
+        F.round(F.when(known, same_price - same_use).otherwise(m1 - m0), 6).alias("effet_recours"),
+        F.round(F.when(known, m1 - same_price).otherwise(0.0), 6).alias("effet_prix"),
+    )

@@ -41,6 +41,13 @@ def status(record: str, day: str) -> Column:
     return F.when(F.col(record).isNull(), ABSENT).when(ended, LEFT).otherwise(kind)
 
 
+def insured_at(log: DataFrame, days: list[str]) -> DataFrame:
+    """One row with the number of persons insured at the start of each day: ``n0``, ``n1``, ..."""
+    records = records_at(log, {f"r{i}": day for i, day in enumerate(days)})
+    insured = [~F.coalesce(status(f"r{i}", day), F.lit("")).isin(ABSENT, LEFT) for i, day in enumerate(days)]
+    return records.agg(*[F.count_if(own).alias(f"n{i}") for i, own in enumerate(insured)])
+
+
 def member_movements(log: DataFrame, year: int = INVENTORY_YEAR) -> DataFrame:
     """Persons by status at the start and at the end of ``year``, sex and age band.
 

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestats import INVENTORY_YEAR
-from carestats.operators import claims, consumption, costs, history, inputs, members, typed
+from carestats.operators import care, claims, consumption, costs, deliveries, history, inputs, likely, members, smoothing, typed
 from carestats.plans.graph import Extracts
+from carestats.session import new_run_dir
 from carestats.sources.extracts import read_member_log
 
 
@@ -63,3 +64,53 @@ def members_current_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     return counts.groupBy("input_name", (F.floor(F.col("age") / 5) + 1).alias("age_q"), "sexe").agg(*sums).withColumn(
         "inflation", F.try_divide("effectif_envois", "effectif_courant")
     )
+
+
+def claims_ald_at_care(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Prepared claim lines flagged by the chronic-illness agreements valid on the day of care."""
+    x = Extracts(spark, source_dir)
+    flagged = care.flag_illness_at_care(x.prepared_claims, x.typed_agreements, x.year)
+    return flagged.join(x.ald_flag, F.col("id_beneficiaire_c") == F.col("id_beneficiaire_ald"), "left").select(
+        "id_prestation", "id_beneficiaire_c", "date_debut_soin", "code_acte", "montant_rembourse",
+        F.coalesce("is_ALD", F.lit(0)).alias("is_ALD"), "is_ALD_soin", "codes_ald",
+    )
+
+
+def illness_costs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Persons and days under agreement per chronic illness and year, and the cost of care on these days."""
+    x = _with_current_lines(spark, source_dir)
+    return care.illness_costs(x.typed_agreements, x.claims_cutoff, x.year - 2, x.year)
+
+
+def care_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Episodes of care of every person in the claims, with their cost."""
+    return care.care_episodes(_with_current_lines(spark, source_dir).claims_cutoff)
+
+
+def likely_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ids of claims, drugs and agreements that no member carries, with the one member id a typing error away."""
+    x, carried = Extracts(spark, source_dir), None
+    for name, column in {"prestations": "id_beneficiaire_c", "delivrances": "id_beneficiaire_m", "accords_ald": "id_beneficiaire_ald"}.items():
+        ids = x.raw(name).select(F.col(column).alias("id_inconnu"))
+        carried = ids if carried is None else carried.unionByName(ids)
+    return likely.likely_members(carried.where("id_inconnu IS NOT NULL"), x.raw("affilies"))
+
+
+def smoothed_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Non-pharmacy consumption per thousand exposed, smoothed over age."""
+    x = Extracts(spark, source_dir)
+    return smoothing.smooth_over_age(consumption.frequency(x.act_matrix, x.claim_exposure), x.claim_exposure)
+
+
+def deliveries_profile(spark: SparkSession, source_dir: str, profile_path: str | None = None) -> DataFrame:
+    """The running profile of the member files received, after adding those of ``source_dir``."""
+    path = profile_path or new_run_dir(spark, "deliveries_profile")
+    deliveries.add_deliveries(typed.typed_member_log(read_member_log(spark, source_dir)), path)
+    return deliveries.running_profile(spark, path)
+
+
+def cost_change_by_act(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Why the reimbursed cost of each act changed between the last two years."""
+    log = typed.typed_member_log(read_member_log(spark, source_dir))
+    current = claims.current_lines(Extracts(spark, source_dir).typed_claims)
+    return costs.cost_changes(current, history.insured_at(log, [f"{INVENTORY_YEAR}-01-01", f"{INVENTORY_YEAR + 1}-01-01"]))

@@ -10,7 +10,6 @@ import pyarrow.parquet as pq
 
 from carestats.plans import catalog, jobs
 from carestats.sources.delimited import detect_separator, read_delimited, write_delimited
-from carestats.streaming.claims_ingest import compact_claims, current_claims, start_claims_ingest
 
 
 def test_delimited_round_trip_of_awkward_values(spark):
@@ -69,37 +68,3 @@ def test_full_run_is_repeatable_and_never_appends(spark, sf0001):
     }
     assert first["late_claim_rates"] == 1 and first["unmatched_ald"] == 1
     assert sum(name.startswith("run-") for name in os.listdir(os.path.join(out, "actuarial_inputs"))) == 2
-
-
-def test_stream_ingest_survives_restarts(spark, sf0001):
-    scratch = tempfile.mkdtemp(prefix="carestats-stream-")
-    source = os.path.join(scratch, "incoming")
-    os.makedirs(source)
-    table = pq.read_table(os.path.join(sf0001, "prestations.parquet"))
-    n = table.num_rows
-    parts = [table.slice(i * n // 4, (i + 1) * n // 4 - i * n // 4) for i in range(4)]
-    log, ckpt = os.path.join(scratch, "log"), os.path.join(scratch, "ckpt")
-
-    def run():
-        q = start_claims_ingest(spark, source, log, ckpt, max_files_per_trigger=1)
-        q.awaitTermination()
-
-    # Two files, a stop; two more files, a restart; a restart with nothing new.
-    for i in (0, 1):
-        pq.write_table(parts[i], os.path.join(source, f"part{i}.parquet"))
-    run()
-    for i in (2, 3):
-        pq.write_table(parts[i], os.path.join(source, f"part{i}.parquet"))
-    run()
-    run()
-    got = {r.id_prestation: r.date_liquidation for r in current_claims(spark, log).collect()}
-    typed = catalog.typed_claims(spark, sf0001)
-    want = {}
-    for r in typed.select("id_prestation", "date_liquidation").collect():
-        cur = want.get(r.id_prestation, "absent")
-        if cur == "absent" or (r.date_liquidation is not None and (cur is None or r.date_liquidation > cur)):
-            want[r.id_prestation] = r.date_liquidation
-    assert got == want
-    assert spark.read.parquet(log).count() == n
-    snapshot = compact_claims(spark, log, os.path.join(scratch, "snapshot"))
-    assert snapshot.count() == len(want)

@@ -26,20 +26,24 @@ def _reached(stage: str, year: int) -> Column:
     return y.isNotNull() & (y <= year)
 
 
+def reached_by(claims: DataFrame, year: int) -> Column:
+    """Whether a claim line was cared for, received and settled by the end of ``year``.
+
+    Stages absent from the frame are skipped, so the chain runs from the last stage that exists.
+    """
+    kept = F.lit(True)
+    for stage in CUTOFF_STAGES:
+        if stage in claims.columns:
+            kept = kept & _reached(stage, year)
+    return kept
+
+
 def claims_cutoff(typed: DataFrame, year: int = INVENTORY_YEAR) -> DataFrame:
     """Claim lines cared for, received and settled by the end of ``year``.
 
     Adds ``annee_<date>`` for the four dates; the payment date plays no part.
-    Stages absent from the frame are skipped, so the chain runs from the
-    last stage that exists.
     """
-    kept = None
-    for stage in CUTOFF_STAGES:
-        if stage in typed.columns:
-            cond = _reached(stage, year)
-            kept = cond if kept is None else kept & cond
-    out = typed.filter(kept) if kept is not None else typed
-    return with_claim_years(out)
+    return with_claim_years(typed.filter(reached_by(typed, year)))
 
 
 def current_lines(typed: DataFrame) -> DataFrame:
@@ -73,20 +77,18 @@ def raw_cutoff_prefilter(raw: DataFrame, year: int = INVENTORY_YEAR) -> DataFram
     return raw.filter(cond) if cond is not None else raw
 
 
-def late_claim_rates(typed: DataFrame, year: int = INVENTORY_YEAR) -> DataFrame:
-    """One row: lines of the year not yet received, and received but not yet
-    settled, as shares of the lines cared for in the year (one pass)."""
+def late_claim_counts(typed: DataFrame, year: int = INVENTORY_YEAR) -> dict[str, Column]:
+    """Aggregates over typed lines from which ``late_shares`` derives the rates."""
     # A missing stage column is skipped: each count chains from the last
     # stage that exists, so a missing reception date gives no negative rate.
     care = _reached("date_debut_soin", year)
     recep = care & _reached("date_reception", year) if "date_reception" in typed.columns else care
     liq = recep & _reached("date_liquidation", year) if "date_liquidation" in typed.columns else recep
-    counts = typed.agg(
-        F.count(F.lit(1)).alias("Base_initiale"),
-        F.count_if(care).alias("n_care"),
-        F.count_if(recep).alias("n_recep"),
-        F.count_if(liq).alias("n_liq"),
-    )
+    return {"Base_initiale": F.count(F.lit(1)), "n_care": F.count_if(care), "n_recep": F.count_if(recep), "n_liq": F.count_if(liq)}
+
+
+def late_shares(counts: DataFrame) -> DataFrame:
+    """The row of ``late_claim_counts`` as shares of the lines cared for."""
     n_care = F.col("n_care")
 
     def share(diff: Column) -> Column:
@@ -100,6 +102,12 @@ def late_claim_rates(typed: DataFrame, year: int = INVENTORY_YEAR) -> DataFrame:
     )
 
 
+def late_claim_rates(typed: DataFrame, year: int = INVENTORY_YEAR) -> DataFrame:
+    """One row: lines of the year not yet received, and received but not yet
+    settled, as shares of the lines cared for in the year (one pass)."""
+    return late_shares(typed.agg(*[count.alias(name) for name, count in late_claim_counts(typed, year).items()]))
+
+
 def rates_on_unit_scale(df: DataFrame, rate_col: str, scale: str | None = None) -> DataFrame:
     """Put a reimbursement rate on a 0-1 scale.
 

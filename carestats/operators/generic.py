@@ -1,6 +1,6 @@
 """General-purpose operators for extracts whose layout the user describes:
-renaming by position, casting to a typed schema, required columns, joins on
-differently named keys, recoding, and simple filters with their counts."""
+renaming by position, casting to a typed schema, required columns, recoding,
+and the filter of rows without usable values with its counts."""
 
 from __future__ import annotations
 
@@ -78,24 +78,6 @@ def cast_to_schema(
     return df.select(*out)
 
 
-def join_on_keys(
-    left: DataFrame,
-    right: DataFrame,
-    left_key: str,
-    right_key: str,
-    right_columns: Sequence[str] = (),
-    how: str = "left",
-) -> DataFrame:
-    """Equi-join on differently named keys keeping both keys and the chosen
-    right columns (``how``: left, right or full)."""
-    if how not in ("left", "right", "full"):
-        raise ValueError(f"unsupported join type {how!r}")
-    require_columns(left, [left_key], "the join")
-    require_columns(right, [right_key, *right_columns], "the join")
-    picked = right.select(right_key, *[c for c in right_columns if c != right_key])
-    return left.join(picked, left[left_key] == picked[right_key], how)
-
-
 def recode(df: DataFrame, column: str, mapping: Mapping[str, str], keep_others: bool = True) -> DataFrame:
     """Replace found values of ``column`` by canonical ones from ``mapping``
     (a literal map, evaluated per row without a join); other values are kept
@@ -106,52 +88,34 @@ def recode(df: DataFrame, column: str, mapping: Mapping[str, str], keep_others:
     return df.withColumn(column, value)
 
 
-def distinct_values(df: DataFrame, column: str) -> DataFrame:
-    """Distinct values of a column (a distributed distinct)."""
-    return df.select(column).distinct()
-
-
-def drop_missing(df: DataFrame, required: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Rows with every required column present, and a one-row report of the
-    rows dropped (``n_dropped``)."""
-    require_columns(df, required, "dropping missing values")
-    complete = F.lit(True)
-    for c in required:
-        complete = complete & F.col(c).isNotNull()
-    report = df.agg(F.count_if(~complete).alias("n_dropped"))
-    return df.filter(complete), report
-
-
-def clean_positive(df: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
-    """Rows whose ``column`` is present and, when numeric, above 0; and a
-    one-row report of the rows dropped as missing and as not positive."""
-    require_columns(df, [column], "the positivity filter")
-    c = F.col(column)
-    numeric = isinstance(df.schema[column].dataType, T.NumericType)
-    bad = c <= 0 if numeric else F.lit(False)
-    report = df.agg(
-        F.count_if(c.isNull()).alias("n_missing"),
-        F.count_if(c.isNotNull() & bad).alias("n_nonpositive"),
-    )
-    return df.filter(c.isNotNull() & ~bad), report
-
-
-def clean_rows(df: DataFrame, required: Sequence[str] = (), positive: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+class Cleaning:
     """Rows whose ``required`` columns are present and whose ``positive`` columns are above 0.
 
-    The second frame reports, per treated column, the rows that this column alone drops as
-    missing and as zero or negative (``column_name``, ``n_missing``, ``n_nonpositive``). Every
-    column is judged on all rows, so the order of the rules changes neither rows nor report.
+    Every column is judged on all rows, so the order of the rules changes neither rows nor report.
     """
-    columns = [*required, *positive]
-    require_columns(df, columns, "cleaning rows")
-    low = {c: F.col(c) <= 0 if c in positive else F.lit(False) for c in columns}
-    keep = F.lit(True)
-    for c in columns:
-        keep = keep & F.col(c).isNotNull() & ~low[c]
-    counts = df.agg(*[F.struct(
-        F.lit(c).alias("column_name"),
-        F.count_if(F.col(c).isNull()).alias("n_missing"),
-        F.count_if(F.col(c).isNotNull() & low[c]).alias("n_nonpositive"),
-    ).alias(f"c{i}") for i, c in enumerate(columns)])
-    return df.filter(keep), counts.select(F.inline(F.array(*counts.columns)))
+
+    def __init__(self, df: DataFrame, required: Sequence[str] = (), positive: Sequence[str] = ()):
+        self.columns = [*required, *positive]
+        require_columns(df, self.columns, "cleaning rows")
+        self._low = {c: F.col(c).isNotNull() & (F.col(c) <= 0) if c in positive else F.lit(False) for c in self.columns}
+
+    def keeps(self) -> Column:
+        """Whether a row stays."""
+        keep = F.lit(True)
+        for c, low in self._low.items():
+            keep = keep & F.col(c).isNotNull() & ~low
+        return keep
+
+    def counts(self) -> dict[str, Column]:
+        """Per column the rows that it alone drops: as missing, and as zero or negative."""
+        return {
+            name: count for i, (c, low) in enumerate(self._low.items())
+            for name, count in ((f"missing{i}", F.count_if(F.col(c).isNull())), (f"low{i}", F.count_if(low)))
+        }
+
+    def report(self, counts: DataFrame) -> DataFrame:
+        """The row of ``counts`` as a row per column: ``column_name``, ``n_missing``, ``n_nonpositive``."""
+        return counts.select(F.inline(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(f"missing{i}").alias("n_missing"), F.col(f"low{i}").alias("n_nonpositive"))
+            for i, c in enumerate(self.columns)
+        ])))

@@ -19,6 +19,7 @@ from carestats import INVENTORY_YEAR
 from carestats import schema as S
 from carestats.operators import claims as claim_ops
 from carestats.operators import consumption, inputs, layout
+from carestats.plans.counted import write_counted
 from carestats.plans.graph import Extracts
 from carestats.session import new_run_dir
 from carestats.sources.delimited import write_delimited
@@ -70,11 +71,24 @@ def prepare_claims(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, year: int = INVENTORY_YEAR
 ) -> DataFrame:
     """Read, type and cut off the claim extract at the year end, compute the
-    measures; write the prepared table and, beside it, the late-claim rates."""
-    x = Extracts(spark, source_dir, year)
+    measures; write the prepared table and, beside it, the late-claim rates.
+
+    The lines are read once: the rates are counted while the table is written, as is the mean
+    reimbursement rate, which tells percentages from fractions. Only if the rates turn out to be
+    fractions is the table written again.
+    """
+    typed = Extracts(spark, source_dir, year).typed_claims
     out = new_run_dir(spark, "prepare_claims", output_dir)
-    _write_parquet(claim_ops.late_claim_rates(x.typed_claims, year), f"{out}/late_claim_rates")
-    return _write_parquet(x.prepared_claims, f"{out}/claims")
+    kept_rate = F.when(claim_ops.reached_by(typed, year), F.col("taux_remboursement"))
+    figures = claim_ops.late_claim_counts(typed, year) | {"mean_rate": F.avg(kept_rate)}
+    for scale in ("percent", "fraction"):
+        table, counts = write_counted(
+            typed, f"{out}/claims_{scale}", figures, lambda rows, scale=scale: claim_ops.prepare_claims(rows, year, scale)
+        )
+        if (counts.first().mean_rate or 0) > 1:
+            break
+    _write_parquet(claim_ops.late_shares(counts), f"{out}/late_claim_rates")
+    return table
 
 
 def prepare_drugs(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import types as T
 
 from carestats.operators import generic
+from carestats.plans.counted import write_counted
 
 
 def test_rename_and_cast(spark):
@@ -33,23 +34,20 @@ def test_rename_and_cast(spark):
         generic.keep_enabled(typed, ["absent"])
 
 
-def test_join_recode_and_filters(spark):
-    left = spark.createDataFrame([("a", 1), ("b", 2), ("b", 3), (None, 4)], "k string, v int")
-    right = spark.createDataFrame([("a", "X", 9), ("c", "Y", 8)], "key string, label string, junk int")
-    joined = generic.join_on_keys(left, right, "k", "key", ["label"], "full")
-    assert joined.columns == ["k", "v", "key", "label"]
-    assert joined.count() == 5
-    with pytest.raises(ValueError):
-        generic.join_on_keys(left, right, "k", "missing")
-    recoded = generic.recode(left, "k", {"a": "A"})
+def test_recoded_values(spark):
+    rows = spark.createDataFrame([("a", 1), ("b", 2), ("b", 3), (None, 4)], "k string, v int")
+    recoded = generic.recode(rows, "k", {"a": "A"})
     assert sorted((r.k or "") for r in recoded.collect()) == ["", "A", "b", "b"]
-    kept, report = generic.drop_missing(left, ["k"])
-    assert kept.count() == 3 and report.first().n_dropped == 1
-    nums = spark.createDataFrame([(1,), (0,), (-1,), (None,)], "q int")
-    kept, report = generic.clean_positive(nums, "q")
-    assert [r.q for r in kept.collect()] == [1]
-    assert (report.first().n_missing, report.first().n_nonpositive) == (1, 2)
-    assert sorted(r.k for r in generic.distinct_values(left, "k").collect() if r.k) == ["a", "b"]
+
+
+def test_rows_without_usable_values_go_and_are_counted(spark, tmp_path):
+    rows = spark.createDataFrame([("a", 1), ("b", 0), (None, -1), ("c", None), (None, None)], "k string, q int")
+    rules = generic.Cleaning(rows, ["k"], ["q"])
+    kept, counts = write_counted(rows, str(tmp_path / "kept"), rules.counts(), lambda r: r.where(rules.keeps()))
+    assert [tuple(r) for r in kept.collect()] == [("a", 1)]
+    assert [tuple(r) for r in rules.report(counts).collect()] == [("k", 2, 0), ("q", 2, 2)]
+    kept, counts = write_counted(rows.where("q > 5"), str(tmp_path / "none"), rules.counts(), lambda r: r.where(rules.keeps()))
+    assert kept.count() == 0 and [tuple(r) for r in rules.report(counts).collect()] == [("k", 0, 0), ("q", 0, 0)]
 
 
 def test_inputs_name_missing_columns(spark):

@@ -46,5 +46,5 @@ def running_profile(spark: SparkSession, profile_path: str) -> DataFrame:
     )
     quantiles = [F.when(F.col("n_assiettes") > 0, F.kll_sketch_get_quantile_double("bases", F.lit(p))).alias(name) for name, p in QUANTILES.items()]
     return merged.select(
-        "date_extraction", "n_envois", F.hll_sketch_estimate("persons").alias("n_personnes"), "n_sexe_manquant", "n_assiettes", *quantiles
+        F.col("date_extraction").cast("timestamp").alias("date_extraction"), "n_envois", F.hll_sketch_estimate("persons").alias("n_personnes"), "n_sexe_manquant", "n_assiettes", *quantiles
     )

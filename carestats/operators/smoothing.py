@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from carestats import schema as S
 
 BANDS = len(S.AGE_BANDS)
+#: Places of the cells when sorted by name, as the entries of a map can be: series stay together.
+BY_NAME = sorted(range(len(S.CELLS)), key=S.CELLS.__getitem__)
 
 
 def smoother(exposure: np.ndarray) -> np.ndarray:
@@ -30,13 +32,15 @@ def smoother(exposure: np.ndarray) -> np.ndarray:
 
 
 def smoothers(exposure: DataFrame) -> DataFrame:
-    """From the one row of 88 exposures the rows of all smoothing matrices, in cell order: one row."""
+    """From the one row of 88 exposures the rows of all smoothing matrices, cells by name: one row."""
 
     def solve(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             for row in part.to_numpy(float):
                 matrices = [smoother(series) for series in row.reshape(-1, BANDS)]
-                yield pd.DataFrame({"__smoothers": [np.concatenate(matrices).tolist()]})
+                bands = np.array(BY_NAME).reshape(-1, BANDS)
+                rows = np.concatenate([matrices[own[0] // BANDS][np.ix_(own % BANDS, own % BANDS)] for own in bands])
+                yield pd.DataFrame({"__smoothers": [rows.tolist()]})
 
     return exposure.mapInPandas(solve, "__smoothers array<array<double>>")
 
@@ -44,10 +48,10 @@ def smoothers(exposure: DataFrame) -> DataFrame:
 def smooth_over_age(frequencies: DataFrame, exposure: DataFrame) -> DataFrame:
     """``frequencies`` with the values of ``cells`` smoothed within each illness flag and sex.
 
-    ``exposure`` is one row with the 88 exposures of the cells.
+    The one row of ``exposure`` holds the 88 exposures in the order of ``schema.CELLS``.
     """
-    keys = F.array(*map(F.lit, S.CELLS))
-    values = F.transform(keys, lambda k: F.try_element_at("cells", k))
+    keys = F.array(*[F.lit(S.CELLS[i]) for i in BY_NAME])
+    values = F.transform(F.array_sort(F.map_entries("cells")), lambda entry: entry["value"])
     series = F.transform(F.sequence(F.lit(1), F.lit(len(S.CELLS)), F.lit(BANDS)), lambda i: F.slice("__values", i, BANDS))
     product = F.transform(
         "__smoothers",

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestats import INVENTORY_YEAR
-from carestats.operators import care, claims, consumption, costs, deliveries, history, inputs, likely, members, smoothing, typed
+from carestats.operators import care, claims, consumption, costs, deliveries, history, inputs, likely, members, outlook, smoothing, typed
 from carestats.plans.graph import Extracts
 from carestats.session import new_run_dir
 from carestats.sources.extracts import read_member_log
@@ -114,3 +114,34 @@ def cost_change_by_act(spark: SparkSession, source_dir: str) -> DataFrame:
     log = typed.typed_member_log(read_member_log(spark, source_dir))
     current = claims.current_lines(Extracts(spark, source_dir).typed_claims)
     return costs.cost_changes(current, history.insured_at(log, [f"{INVENTORY_YEAR}-01-01", f"{INVENTORY_YEAR + 1}-01-01"]))
+
+
+def next_year_costs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each insured person's cost of the year as predicted at the end of the year before, and as it came."""
+    x = Extracts(spark, source_dir)
+    log = typed.typed_member_log(read_member_log(spark, source_dir))
+    return outlook.next_year_costs(log, x.typed_agreements, x.typed_claims, x.year)
+
+
+def population_cost_projection(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, last_year: int = INVENTORY_YEAR + 10
+) -> DataFrame:
+    """The insured population and its yearly cost until ``last_year``, as the last year's movements go on.
+
+    The few rows of each year's population are written before the next year starts from them.
+    """
+    out = new_run_dir(spark, "population_projection", output_dir)
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{out}/{name}")
+        return spark.read.parquet(f"{out}/{name}")
+
+    log = typed.typed_member_log(read_member_log(spark, source_dir))
+    moves = stored(outlook.movements_by_age(log), "movements")
+    rates, entrants = stored(outlook.movement_rates(moves), "rates"), stored(outlook.first_population(moves, only_new=True), "entrants")
+    population = outlook.first_population(moves)
+    for year in range(INVENTORY_YEAR, last_year + 1):
+        population = stored(population, f"populations/annee={year}")
+        population = outlook.next_population(population, rates, entrants)
+    projected = outlook.population_costs(spark.read.parquet(f"{out}/populations"), cost_per_insured(spark, source_dir))
+    return stored(projected, "projection")

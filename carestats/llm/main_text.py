@@ -22,10 +22,12 @@ from pyspark.sql import functions as F
 
 from carestats.llm.text_arrays import add_columns
 
-#: Comments, elements whose content is no text of the page, and tags.
+#: Comments, elements whose content is no text of the page, and tags. Scripts and the like run to
+#: the end of the page if nothing closes them; other elements are empty then, or if they close themselves.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|noscript|template|textarea|select|button|svg|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|title|textarea)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(noscript|template|select|button|svg|iframe|object)\b[^>]*(?<!/)>.*?</\2\s*>"
     r"""|<(/?)([a-z][a-z0-9]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
     r"|<[/!?a-z][^>]*(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
@@ -43,6 +45,8 @@ ASIDE_NAMES = frozenset(
 )
 FRAME_NAMES = frozenset("contentinfo footer header masthead menu nav navbar navigation topbar".split())
 ARTICLE_NAMES = frozenset("article content entry main post story".split())
+#: Words that names of such containers are joined with: cookiebanner, adbox, adsbygoogle, footerlinks.
+JOINED = "area bar block bottom box button buttons by container content form google holder inner item items left links list message overlay panel post posts right section slot top unit wrap wrapper zone"
 #: A name that begins so tells what a container has or deals with, not what it is: has-sidebar, category-social.
 QUALIFIERS = frozenset("category has hide no show tag with without".split())
 
@@ -151,6 +155,24 @@ LABELLED_BLOCKS = """
 """
 
 
+def _compounds(names: frozenset[str]) -> re.Pattern:
+    """Two or more words written as one, the first of them from ``names``."""
+    first, others = ("|".join(sorted(words, key=len, reverse=True)) for words in (names, {*names, *JOINED.split()}))
+    return re.compile(f"({first})(?:{others})+")
+
+
+ASIDE_COMPOUND, FRAME_COMPOUND = _compounds(ASIDE_NAMES), _compounds(FRAME_NAMES)
+
+
+def name_parts(name: str) -> set[str]:
+    """The words of a class, id or role name; of a compound that tells an aside also its first word."""
+    parts = re.findall("[a-z]+", name.lower())
+    if not parts or parts[0] in QUALIFIERS:
+        return set()
+    compounds = [pattern.fullmatch(part) for part in parts for pattern in (ASIDE_COMPOUND, FRAME_COMPOUND)]
+    return {*parts, *(found[1] for found in compounds if found)}
+
+
 def grow_tree(x: np.ndarray, y: np.ndarray, depth: int = 8) -> tuple | int:
     """A decision tree by Gini impurity: a label, or (feature, limit, tree up to it, tree above it)."""
     if depth == 0 or y.min() == y.max():
@@ -205,10 +227,8 @@ def _container(parent: int, tag: str, attributes: str) -> Container:
     names: set[str] = set()
     if attributes and tag != "body":
         for found in NAMES.findall(attributes):
-            for name in "".join(found).lower().split():
-                parts = re.findall("[a-z]+", name)
-                if parts and parts[0] not in QUALIFIERS:
-                    names.update(parts)
+            for name in "".join(found).split():
+                names |= name_parts(name)
     rank = {"article": 3, "main": 2}.get(tag, int(bool(names & ARTICLE_NAMES)))
     return Container(parent, tag, rank, tag == "form" or bool(names & ASIDE_NAMES), tag == "header" or bool(names & FRAME_NAMES and not names & ARTICLE_NAMES))
 
@@ -278,16 +298,16 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
         if found.start() > at:
             parts.append(page[at : found.start()])
         at = found.end()
-        tag = (found[3] or "").lower()
+        tag = (found[4] or "").lower()
         if tag == "a":
             if in_link:
                 linked += len("".join(parts[link_from:]).split())
-            in_link, link_from = not found[2], len(parts)
+            in_link, link_from = not found[3], len(parts)
         elif tag and tag not in INLINE:
             close()
             if tag in CONTAINERS:
-                if not found[2]:
-                    containers.append(_container(stack[-1], tag, found[4]))
+                if not found[3]:
+                    containers.append(_container(stack[-1], tag, found[5]))
                     stack.append(len(containers) - 1)
                 elif any(tag == containers[own].tag for own in stack):
                     while containers[stack.pop()].tag != tag:
@@ -301,7 +321,8 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
 def main_text(page: str) -> str:
     """The article of ``page``: its main blocks in page order, joined by single spaces.
 
-    Of the marks of main text, that with the most unlinked words under it marks the article.
+    Of the marks of main text, that with the most unlinked words under it marks the article. In one
+    marked by its tag every block stays, links included, unless a container in it tells otherwise.
     """
     blocks = text_blocks(page)
     size = Counter({rank: 0 for rank in (3, 2, 1)})
@@ -311,7 +332,7 @@ def main_text(page: str) -> str:
     figures = [(0, 0.0), *((words, linked / words) for _, words, linked, _ in blocks), (0, 0.0)]
     return " ".join(
         text for i, (text, _, _, region) in enumerate(blocks)
-        if is_main((int(region == article) if region >= 0 else -1, *figures[i], *figures[i + 1], *figures[i + 2]))
+        if region == article > 1 or is_main((int(region == article) if region >= 0 else -1, *figures[i], *figures[i + 1], *figures[i + 2]))
     )
 
 

@@ -139,8 +139,9 @@ def phrase_counts(texts: pa.Array, parsers: PhraseParsers) -> tuple[np.ndarray,
 def labelled_texts(docs: DataFrame, skipped: int, documents: int, chars: int) -> dict[str, list[str]]:
     """For each language up to ``documents`` texts, ``chars`` of each, after the first ``skipped`` ones.
 
-    Rows without language, text or id are left out. Which documents it takes is decided on ids and
-    lengths alone.
+    Rows without language, text or id are left out. Which documents it takes, and where in each text
+    the characters begin, is decided on ids and lengths alone, so that a header which many texts
+    share is not taken for their language.
     """
     chosen = (
         docs.where("text IS NOT NULL AND lang IS NOT NULL AND doc_id IS NOT NULL AND lang != 'und'")
@@ -148,8 +149,9 @@ def labelled_texts(docs: DataFrame, skipped: int, documents: int, chars: int) ->
         .withColumn("nth", F.row_number().over(Window.partitionBy("lang").orderBy("short", F.xxhash64("doc_id"), "doc_id")))
         .where(F.col("nth") <= skipped + documents).groupBy("doc_id", "lang").agg(F.min("nth").alias("nth")).where(F.col("nth") > skipped).drop("nth")
     )
+    first = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - chars + 1, F.lit(1))).cast("int") + 1
     sample = (
-        docs.select("doc_id", "lang", F.substring("text", 1, chars).alias("text")).where("text IS NOT NULL")
+        docs.select("doc_id", "lang", F.substring("text", first, F.lit(chars)).alias("text")).where("text IS NOT NULL")
         .join(F.broadcast(chosen), ["doc_id", "lang"]).groupBy("doc_id", "lang").agg(F.min("text").alias("text")).collect()
     )
     texts = defaultdict(list)

@@ -101,7 +101,7 @@ def scan_licenses(docs: DataFrame, containment: float = CONTAINMENT) -> DataFram
     within = F.when(phrase, phrase_places("block.words", "template", F.col("block.start")))
     placed = verified.withColumn("within", within)
     exact = F.size("within") > 0
-    notice = F.col("similar") & ~F.col("template").isin(list(PHRASES))
+    notice = F.col("similar") & ~F.col("template").isin(list(PHRASES)) & stands_together("block.words", "template_words", F.col("needed"), containment)
     return placed.groupBy("row", "doc_id", "n_words").agg(
         F.flatten(F.collect_set(F.when(exact, F.transform("within", lambda at: F.struct(at.alias("place"), F.col("template").alias("phrase")))))).alias("places"),
         F.array_sort(F.collect_set(F.when(exact, label))).alias("base_labels"),
@@ -110,6 +110,12 @@ def scan_licenses(docs: DataFrame, containment: float = CONTAINMENT) -> DataFram
     ).drop("row")
 
 
+def stands_together(words: str, template_words: str, needed: Column, containment: float) -> Column:
+    """Whether ``needed`` words of the template stand within a stretch hardly longer than itself."""
+    stretch = F.ceil(F.size(template_words) / F.lit(containment)).cast("int")
+    return F.exists(F.sequence(F.lit(1), F.size(words)), lambda at: F.size(F.array_intersect(F.slice(words, at, stretch), template_words)) >= needed)
+
+
 def phrase_places(words: str, template: str, start: Column) -> Column:
     """Where in the document the phrase stands within the first ``STRIDE`` words of a block."""
     phrase = F.split(template, " ")

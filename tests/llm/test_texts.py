@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
+import random
 import re
 
 import numpy as np
@@ -97,6 +99,29 @@ def test_license_phrases_against_a_plain_search(spark, odd_docs):
     assert licenses.scan_licenses(odd_docs).count() == odd_docs.count()
 
 
+def test_words_of_a_notice_must_stand_together(spark):
+    # Made up for the test: the words of notices far apart, in other order, and in stretches of different length.
+    rng = random.Random(9)
+    notices = [notice.split() for notice in licenses.NOTICES]
+    texts = ["The MIT lab released a note; the driving license was found under a chair."]
+    for _ in range(300):
+        own = rng.choice(notices)
+        words = [w for word in rng.sample(own, len(own)) for w in [*rng.choices(["so", "the", "we"], k=rng.choice([0, 0, 0, 1, 2])), word]]
+        texts.append(" ".join(["word"] * rng.randrange(60) + words[: rng.randrange(1, len(words) + 1)]))
+    got = {r.doc_id: r.labels for r in licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert got[0] == []
+    for i, text in enumerate(texts):
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
+        want = set()
+        for template, label in licenses.NOTICES.items():
+            own = set(template.split())
+            size = math.ceil(len(own) / licenses.CONTAINMENT)
+            if any(len(own & set(words[at : at + size])) >= licenses.needed_words(template, licenses.CONTAINMENT) for at in range(len(words))):
+                want.add(label)
+        want |= {label for phrase, label in licenses.PHRASES.items() if f" {phrase} " in f" {' '.join(words)} "}
+        assert set(got[i]) == want, text
+
+
 def test_the_main_text_leaves_out_what_surrounds_the_article():
     prose = "Plain words of an article &amp; more of them follow here. " * 5
     page = (
@@ -134,3 +159,25 @@ def test_short_paragraphs_of_an_unmarked_page_are_main_text():
     links = "".join(f"<li><a href='/{i}'>{'Some other page ' * i}</a></li>" for i in range(1, 5))
     page = f"<ul>{links}</ul><h1>{lines[0]}</h1>" + "".join(f"<p>{line}</p>" for line in lines[1:5]) + "".join(f"<li>{line}</li>" for line in lines[5:7]) + f"<p>{lines[7]}</p>"
     assert main_text.main_text(page) == main_text.main_text(f"{page}<ul>{links}</ul>") == " ".join(lines)
+
+
+def test_nothing_of_a_marked_article_is_lost():
+    prose = "Plain words of a long article follow one another here. " * 8
+    text = " ".join(prose.split())
+    sources = "".join(f"<li><a href='/{i}'>Source number {i}</a></li>" for i in range(3))
+    page = (
+        "<nav><svg class=i /><a href='/'>Home</a></nav><article><h2><a href='/x'>A linked headline</a></h2><p><a href='/r'>Read the report first.</a>"
+        f"<p>{prose}<svg/><ul>{sources}</ul><p><a href='/r'>See the full report</a></article><button>Send"
+    )
+    assert main_text.main_text(page) == f"A linked headline Read the report first. {text} Source number 0 Source number 1 Source number 2 See the full report"
+    assert main_text.main_text(f"<article><svg><text>drawn</text></svg><p>{prose}<select><option>one</select></article>") == text
+
+
+def test_notices_and_adverts_named_in_one_word_go(spark):
+    prose = "Plain words of a long article follow one another here. " * 8
+    for name in ("cookiebanner", "adbox", "adsbygoogle", "ShareButtons", "footerlinks"):
+        assert main_text.main_text(f"<div class='post'><p>{prose}<div class='{name}'><p>These words are no part of it at all</div></div>") == " ".join(prose.split()), name
+    assert main_text.name_parts("address") == {"address"} and main_text.name_parts("has-sidebar") == set()
+    pages = spark.createDataFrame([(1, None, "own"), (2, "", "own"), (3, f"<p>{prose}", "own")], "page_id long, html string, text string")
+    assert [len(r.text) for r in main_text.extract_main_text(pages).orderBy("page_id").collect()] == [0, 0, len(prose.strip())]
+    assert main_text.extract_main_text(pages.where("false")).count() == 0

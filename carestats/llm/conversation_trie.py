@@ -151,7 +151,8 @@ def prefix_trie(turns: DataFrame) -> DataFrame:
         running_totals(placed, ["conv_id"], F.floor(F.col("at") / BLOCK), ["at"], {"p1": F.col("t1"), "p2": F.col("t2")}, "bit_xor")
         .select("conv_id", F.col("at").alias("depth"), "p1", "p2", "words")
     )
-    found = prefixes.groupBy("depth", "p1", "p2").agg(F.min("conv_id").alias("node_id"), F.count("*").alias("n_convs"))
+    # Written before it is joined, so that Spark may split the prefixes that very many conversations share.
+    found = _stored(prefixes.groupBy("depth", "p1", "p2").agg(F.min("conv_id").alias("node_id"), F.count("*").alias("n_convs")))
     level = F.length(F.bin("n_convs")) - 1
     on_path = _stored(prefixes.join(found, ["depth", "p1", "p2"]).select("conv_id", "depth", "node_id", "n_convs", level.alias("level"), "words"))
 

@@ -4,15 +4,13 @@ demographic cell ``{is_ALD}_{sexe}_{age_q}`` (88 cells).
 Plan shape, chosen for very large line tables where one person or one act
 code may hold a large share of the lines:
 
-1. lines are aggregated per (person, code, price, raw rate, kept) with
-   map-side partial aggregation, so a very active person becomes a few rows
-   before any shuffle; the aggregate also carries line counts and rate sums;
-2. that aggregate is joined once to the members (sex, age band, flag),
-   themselves counted per (person, cell) so copies of a person collapse;
-3. the mean rate (which decides the rate unit), the exposures and every
-   matrix are aggregates of this one join, so the line table is read once
-   and its shuffle is reused by every branch;
-4. a matrix holds its 88 cells as conditional sums on an integer cell index,
+1. lines are joined once to the members (sex, age band, flag), themselves
+   counted per (person, cell) so copies of a person collapse, and summed per
+   (code, price, raw rate, kept, cell) within the join's own tasks;
+2. exposures and every matrix start from these few sums, which a plan that
+   needs both can write once; the mean rate (which decides the rate unit) is
+   taken from the lines on the way;
+3. a matrix holds its 88 cells as conditional sums on an integer cell index,
    gathered into a map in cell order; exposures are one row of 88 sums,
    broadcast to scale the matrices.
 """
@@ -130,10 +128,11 @@ def mean_rate(lines: DataFrame, cols: LineColumns) -> DataFrame:
     return lines.agg(F.avg(cols.rate).alias("__mean_rate"))
 
 
-def kept_lines(joined: DataFrame, lines: DataFrame, cols: LineColumns, pharmacy: bool | None) -> DataFrame:
+def kept_lines(joined: DataFrame, mean: DataFrame, cols: LineColumns, pharmacy: bool | None) -> DataFrame:
     """Joined aggregates the matrices keep, with the rate on a 0-1 scale.
 
-    ``pharmacy`` True keeps pharmacy codes, False drops them, None keeps all.
+    ``mean`` is the row of ``mean_rate``. ``pharmacy`` True keeps pharmacy codes, False drops
+    them, None keeps all.
     """
     cond = F.col("kept") & F.col("sexe").isNotNull()
     if pharmacy is True:
@@ -142,7 +141,7 @@ def kept_lines(joined: DataFrame, lines: DataFrame, cols: LineColumns, pharmacy:
         cond = cond & ~is_pharmacy(F.col(cols.code))
     kept = (
         joined.filter(cond)
-        .crossJoin(F.broadcast(mean_rate(lines, cols)))  # one row
+        .crossJoin(F.broadcast(mean))  # one row
         .withColumn(cols.rate, unit_rate(F.col(cols.rate), F.col("__mean_rate")))
         .drop("__mean_rate")
     )

@@ -238,19 +238,19 @@ def category_exposure_members(spark: SparkSession, source_dir: str) -> DataFrame
 
 def consumption_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
     """Non-pharmacy consumption per thousand exposed in each cell."""
-    x = Extracts(spark, source_dir)
+    x = Extracts(spark, source_dir).store_joined("claims")
     return consumption.frequency(x.act_matrix, x.claim_exposure)
 
 
 def pharmacy_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pharmacy consumption per thousand exposed, one row per rate."""
-    x = Extracts(spark, source_dir)
+    x = Extracts(spark, source_dir).store_joined("claims")
     return consumption.frequency(x.pharmacy_matrix, x.claim_exposure)
 
 
 def drug_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
     """Drug boxes per thousand exposed (drug lines) in each cell."""
-    x = Extracts(spark, source_dir)
+    x = Extracts(spark, source_dir).store_joined("drugs")
     return consumption.frequency(x.drug_matrix, x.drug_exposure)
 
 

@@ -12,8 +12,9 @@ def write_counted(
 ) -> tuple[DataFrame, DataFrame]:
     """Write ``table(rows)`` as parquet; returns it read back, and one row of ``figures``.
 
-    ``figures`` are aggregates over all ``rows``, whichever of them the table keeps. ``table`` may
-    filter and project, but not join or aggregate them.
+    ``figures`` are aggregates over all ``rows``, whichever of them the table keeps. If ``table``
+    also joins or aggregates, rows read again after a lost executor may count twice: means are
+    safe then, counts are not.
     """
     spark, observed = rows.sparkSession, Observation()
     wanted = [figure.alias(name) for name, figure in figures.items()]

@@ -3,7 +3,7 @@
 Each property builds a DataFrame plan on first use and returns the same plan
 afterwards, so a query that needs members, flags and claims shares one plan
 for each. Spark reads a file footer per extract to see its columns; nothing
-else runs here.
+else runs here, unless a plan asks for the joined lines to be stored.
 """
 
 from __future__ import annotations
@@ -11,9 +11,12 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carestats import INVENTORY_YEAR
 from carestats.operators import agreements, claims, consumption, joins, members, typed
+from carestats.plans.counted import write_counted
+from carestats.session import new_run_dir
 from carestats.sources import extracts
 
 
@@ -112,13 +115,35 @@ class Extracts:
     def drugs_joined(self) -> DataFrame:
         return consumption.with_members(self.drug_lines, self.members_ald, consumption.DRUG_LINES)
 
+    @cached_property
+    def claims_mean_rate(self) -> DataFrame:
+        return consumption.mean_rate(self.claim_lines, consumption.CLAIM_LINES)
+
+    @cached_property
+    def drugs_mean_rate(self) -> DataFrame:
+        return consumption.mean_rate(self.drug_lines, consumption.DRUG_LINES)
+
+    def store_joined(self, kind: str, run_dir: str | None = None) -> Extracts:
+        """Join the lines of ``kind`` (claims or drugs) to the members now, and write the few sums.
+
+        Matrix, exposures and rate unit then start from them, and the lines are read once.
+        """
+        lines, cols = (self.claim_lines, consumption.CLAIM_LINES) if kind == "claims" else (self.drug_lines, consumption.DRUG_LINES)
+        path = f"{run_dir or new_run_dir(self.spark, 'joined_lines')}/joined_{kind}"
+        joined, mean = write_counted(
+            lines, path, {"__mean_rate": F.avg(cols.rate)}, lambda rows: consumption.with_members(rows, self.members_ald, cols)
+        )
+        setattr(self, f"{kind}_joined", joined)
+        setattr(self, f"{kind}_mean_rate", mean)
+        return self
+
     def _kept(self, kind: str, pharmacy: bool | None) -> DataFrame:
-        joined, lines, cols = (
-            (self.claims_joined, self.claim_lines, consumption.CLAIM_LINES)
+        joined, mean, cols = (
+            (self.claims_joined, self.claims_mean_rate, consumption.CLAIM_LINES)
             if kind == "claims"
-            else (self.drugs_joined, self.drug_lines, consumption.DRUG_LINES)
+            else (self.drugs_joined, self.drugs_mean_rate, consumption.DRUG_LINES)
         )
-        return consumption.kept_lines(joined, lines, cols, pharmacy)
+        return consumption.kept_lines(joined, mean, cols, pharmacy)
 
     @cached_property
     def act_cells(self) -> DataFrame:

@@ -284,9 +284,9 @@ def drug_frequency_export(
 
 
 def freeze_prepared(x: Extracts, run_dir: str, lines: tuple[str, ...] = ("claims_cutoff", "typed_drugs")) -> Extracts:
-    """Write the prepared members and flags of ``x`` and the wanted ``lines``
-    under ``run_dir`` and make ``x`` read them back: every later output starts
-    from these tables instead of recomputing the preparation."""
+    """Write the prepared members and flags of ``x``, the wanted ``lines`` and their
+    sums per cell under ``run_dir`` and make ``x`` read them back: every later output
+    starts from these tables instead of recomputing the preparation."""
     x.run_dir = run_dir
     tables = {
         "prepared_members": lambda: _write_parquet(x.prepared_members, f"{run_dir}/prepared/members"),
@@ -296,6 +296,8 @@ def freeze_prepared(x: Extracts, run_dir: str, lines: tuple[str, ...] = ("claims
     }
     for name, df in _run_all({k: v for k, v in tables.items() if k in ("prepared_members", "ald_flag", *lines)}).items():
         setattr(x, name, df)
+    kinds = [kind for kind, name in (("claims", "claims_cutoff"), ("drugs", "typed_drugs")) if name in lines]
+    _run_all({kind: lambda kind=kind: x.store_joined(kind, f"{run_dir}/prepared") for kind in kinds})
     return x
 
 

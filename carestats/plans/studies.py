@@ -26,7 +26,7 @@ def _with_current_lines(spark: SparkSession, source_dir: str) -> Extracts:
 
 def claims_deduplicated_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
     """Non-pharmacy consumption per thousand exposed, from the current version of each line."""
-    x = _with_current_lines(spark, source_dir)
+    x = _with_current_lines(spark, source_dir).store_joined("claims")
     return consumption.frequency(x.act_matrix, x.claim_exposure)
 
 
@@ -98,7 +98,7 @@ def likely_members(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def smoothed_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
     """Non-pharmacy consumption per thousand exposed, smoothed over age."""
-    x = Extracts(spark, source_dir)
+    x = Extracts(spark, source_dir).store_joined("claims")
     return smoothing.smooth_over_age(consumption.frequency(x.act_matrix, x.claim_exposure), x.claim_exposure)
 
 

@@ -139,7 +139,7 @@ def test_hot_person_with_copies_counts_every_pair(spark):
     ).withColumn("quantite", spark_col("quantite_calcule"))
     per_person = C.line_measures(claims, C.CLAIM_LINES)
     joined = C.with_members(per_person, members, C.CLAIM_LINES)
-    kept = C.kept_lines(joined, per_person, C.CLAIM_LINES, False)
+    kept = C.kept_lines(joined, C.mean_rate(per_person, C.CLAIM_LINES), C.CLAIM_LINES, False)
     matrix = {r.code_acte: r for r in C.consumption_matrix(kept).collect()}
     row = matrix["CNS"]
     assert row.taux_remboursement == 0.7

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from carestats.operators import claims, typed
 from carestats.plans import catalog
+from carestats.plans.graph import Extracts
 from carestats.sources.extracts import read_claims
 
 
@@ -34,10 +35,14 @@ def test_cutoff_filters_reach_the_parquet_reader(spark, sf001):
     assert "LessThan(date_debut_soin,2024)" in plan
 
 
-def test_frequency_reads_only_needed_columns_and_runs_no_python(spark, sf001):
-    plan = _plan(catalog.consumption_frequency(spark, sf001))
+def test_lines_are_joined_once_for_matrix_exposure_and_rate_unit(spark, sf001):
+    x = Extracts(spark, sf001)
+    plan = _plan(x.claims_joined)
     assert "libelle_acte" not in plan and "date_paiement" not in plan and "ville" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    assert plan.count("prestations.parquet") == 1
+    # The frequencies start from the written sums and read no line again.
+    assert not [f for f in catalog.consumption_frequency(spark, sf001).inputFiles() if "prestations" in f or "affilies" in f]
 
 
 def test_members_are_not_shuffled_to_repair_ages(spark, sf001):

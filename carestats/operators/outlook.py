@@ -97,8 +97,8 @@ def next_year_costs(log: DataFrame, agreements: DataFrame, typed: DataFrame, yea
     """Each person's cost of ``year`` as it could be predicted before, beside the real one.
 
     Persons are those with a record at the start of ``year``. Each is expected to cost what those
-    who were of the same class a year earlier went on to cost, on average. Nothing sent, begun or
-    settled in ``year`` enters the prediction.
+    who were of the same class a year earlier went on to cost, on average, at the level of the last
+    known costs. Nothing sent, begun or settled in ``year`` enters the prediction.
     """
     persons = records_at(log, {"record": f"{year}-01-01"}).select("id_beneficiaire")
     before, last, real = (costs_known_at_end(typed, y) for y in (year - 2, year - 1, year))
@@ -108,7 +108,11 @@ def next_year_costs(log: DataFrame, agreements: DataFrame, typed: DataFrame, yea
     now = _with_costs(persons, agreements, [last, real], year)
     expected = (F.coalesce("total", F.lit(0.0)) + MIXED_IN * F.col("average")) / (F.coalesce("n", F.lit(0)) + MIXED_IN)
     # As few classes as a number of lines has half powers of two; one row with the average.
-    return now.join(F.broadcast(classes), ["size", "is_ALD"], "left").crossJoin(F.broadcast(average)).select(
-        "id_beneficiaire", f"cout_{year - 1}", f"cout_{year}",
-        F.greatest(F.coalesce(expected, F.col(f"cout_{year - 1}")), F.lit(0.0)).alias("cout_prevu"),
+    predicted = now.join(F.broadcast(classes), ["size", "is_ALD"], "left").crossJoin(F.broadcast(average)).select(
+        "id_beneficiaire", f"cout_{year - 1}", f"cout_{year}", F.greatest(expected, F.lit(0.0)).alias("expected")
+    )
+    # Classes fill differently from year to year: all predictions together keep the level of the last known cost.
+    level = predicted.agg(F.greatest(F.try_divide(F.avg(f"cout_{year - 1}"), F.avg("expected")), F.lit(0.0)).alias("level"))
+    return predicted.crossJoin(F.broadcast(level)).select(
+        "id_beneficiaire", f"cout_{year - 1}", f"cout_{year}", (F.col("expected") * F.coalesce("level", F.lit(1.0))).alias("cout_prevu")
     )

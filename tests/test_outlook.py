@@ -71,7 +71,7 @@ def test_predicted_costs_find_the_expensive_persons(predicted, data_root):
     rows = sorted(predicted.values(), key=lambda r: -r.cout_prevu)
     real = sum(r.cout_2023 for r in rows)
     assert diff([(sum(r.cout_2023 != 0 for r in rows), real)], duckdb_rows(f"{data_root}/sf0.01", REAL_COSTS)[1]) == []
-    assert 0.8 < sum(r.cout_prevu for r in rows) / real < 1.25 and min(r.cout_prevu for r in rows) >= 0
+    assert 0.9 < sum(r.cout_prevu for r in rows) / real < 1.1 and min(r.cout_prevu for r in rows) >= 0
     assert sum(r.cout_2023 for r in rows[: len(rows) // 10]) > 0.25 * real
 
 

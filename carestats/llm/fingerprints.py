@@ -113,9 +113,10 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
 
     The edited text has the last half of its characters replaced by the first as many of the
     next document, by descending ``doc_id``; after the last comes the first. A null text counts
-    as empty. The likeness of two empty texts is 1.
+    as empty. The likeness of two empty texts is 1. ``positions`` tells at which byte of the text
+    each hash of its fingerprint begins.
     """
-    names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
+    names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next", "positions"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, texts, size = [], [], 0
@@ -135,16 +136,17 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     def compared(ids: list, texts: list[str]) -> pa.RecordBatch:
         halves = [len(x) // 2 for x in texts[:-1]]
         edited = [(x[: len(x) - n] + y[:n]).encode() for x, y, n in zip(texts, texts[1:], halves, strict=False)]
-        own = [h for h, _ in winnow([x.encode() for x in texts])]
+        own, places = zip(*winnow([x.encode() for x in texts]), strict=True)
         other = [h for h, _ in winnow(edited)]
         columns = [
             pa.array(ids[:-1], pa.int64()), pa.array(map(len, texts[:-1]), pa.int64()),
             pa.array([hashlib.sha256(x).hexdigest() for x in edited]), pa.array(map(as_text, own[:-1])), pa.array(map(as_text, other)),
             pa.array(map(likeness, own, other), pa.float64()), pa.array(map(likeness, own, own[1:]), pa.float64()),
+            pa.array([p.astype(np.int32) for p in places[:-1]], pa.list_(pa.int32())),
         ]
         return pa.RecordBatch.from_arrays(columns, names)
 
-    schema = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+    schema = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double, positions array<int>"
     return with_successors(docs.select("doc_id", "text")).mapInArrow(compare, schema)
 
 

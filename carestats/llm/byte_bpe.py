@@ -24,9 +24,9 @@ from carestats.llm.text_arrays import add_columns
 #: Matches of this pattern are encoded separately; it belongs to the vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters or tokens that a leaf of the tree has at most.
-LEAF = 16_384
+LEAF = 512
 #: A match of the split pattern always ends between these two characters, whatever surrounds them.
-CERTAIN_SPLIT = re.compile(r"\S[ \t\n]")
+CERTAIN_SPLIT = re.compile(r"\S[ \t\n]|[A-Za-z0-9ぁ-ゖァ-ヺ一-鿿][,.;:!?、。，！？：；]")
 
 
 @dataclass(frozen=True)

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 from carestats.llm import byte_bpe, fingerprints, languages, licenses, main_text, toxicity
+from carestats.llm.text_arrays import span_hashes
 
 
 def test_tree_encoding_equals_the_tokenizer_and_decodes_to_the_text(odd_docs, no_docs):
@@ -26,6 +27,18 @@ def test_tree_encoding_equals_the_tokenizer_and_decodes_to_the_text(odd_docs, no
     assert byte_bpe.encode_texts(no_docs, ranks).count() == 0
 
 
+def test_tree_encoding_of_texts_with_few_certain_splits():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as file:
+        bpe = byte_bpe.load_bpe(file.read())
+    rng = random.Random(8)
+    for signs in ("ab' ", "a \n\t\x1c\x85\u3000", "中文字、。 ", "é1½²_-'sre ,.", "'ll've're ", "😀e\u0301.a ", "0123456789,"):
+        for size in (513, 1_500, 5_000):
+            text = "".join(rng.choices(signs, k=size))
+            ids = bpe.encode(text)
+            assert ids.tolist() == bpe.encoding.encode_ordinary(text), (signs, size)
+            assert bpe.decode(ids) == text.encode()
+
+
 def test_winnowing_keeps_the_rightmost_smallest_hash_of_each_window():
     found = dict(zip(("none", "short", "long"), fingerprints.winnow([b"", b"ab", b"abcab" * 60]), strict=True))
     assert len(found["none"][0]) == 0 and found["short"][1].tolist() == [0]
@@ -33,6 +46,38 @@ def test_winnowing_keeps_the_rightmost_smallest_hash_of_each_window():
     assert (gaps > 0).all() and gaps.max() <= fingerprints.WINDOW
 
 
+def kept_by_hand(text: bytes) -> dict[int, int]:
+    """Position and hash of the rightmost smallest gram of every window."""
+    grams = [text[i : i + fingerprints.GRAM] for i in range(max(1, len(text) - fingerprints.GRAM + 1))] if text else []
+    flat = np.frombuffer(b"".join(grams), np.uint8)
+    ends = np.cumsum([len(g) for g in grams], dtype=np.int64)
+    hashes = (span_hashes(flat, ends - [len(g) for g in grams], ends) >> np.uint64(32)).tolist() if grams else []
+    kept = {}
+    for start in range(max(1, len(hashes) - fingerprints.WINDOW + 1) if hashes else 0):
+        window = range(start, min(start + fingerprints.WINDOW, len(hashes)))
+        at = min(window, key=lambda i: (hashes[i], -i))
+        kept[at] = hashes[at]
+    return kept
+
+
+def test_fingerprints_against_every_window(spark):
+    rng = random.Random(2)
+    texts = ["", "é", "short", "x" * 300] + ["".join(rng.choices("abé ", k=size)) for size in (23, 24, 25, 54, 55, 56, 700, 3_000)]
+    texts += [texts[-1][:1_900] + texts[-2], texts[-1]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = [kept_by_hand(text.encode()) for text in texts]
+    for row in fingerprints.fingerprint_texts(docs).collect():
+        assert dict(zip(row.positions, row.hashes, strict=True)) == kept[row.doc_id]
+    alike = lambda a, b: len(a & b) / len(a | b) if a | b else 1.0
+    for row in fingerprints.compare_with_edits(docs).collect():
+        own, text, following = kept[row.doc_id], texts[row.doc_id], texts[row.doc_id - 1]
+        half = len(text) // 2
+        edited = kept_by_hand((text[: len(text) - half] + following[:half]).encode())
+        assert row.positions == sorted(own) and row.fingerprint == "".join(f"{own[at]:08x}" for at in sorted(own))
+        assert row.near_edited == alike(set(own.values()), set(edited.values()))
+        assert row.near_next == alike(set(own.values()), set(kept[row.doc_id - 1].values()))
+
+
 def test_edited_texts_take_their_end_from_the_next_document(spark):
     texts = {i: chr(96 + i) * i * 3 for i in range(1, 8)} | {8: ""}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)

@@ -117,3 +117,23 @@ def cost_changes(current: DataFrame, insured: DataFrame, year: int = INVENTORY_Y
         F.round(F.when(known, same_price - same_use).otherwise(m1 - m0), 6).alias("effet_recours"),
         F.round(F.when(known, m1 - same_price).otherwise(0.0), 6).alias("effet_prix"),
     )
+
+
+def care_and_drug_costs(members: DataFrame, care: DataFrame, drugs: DataFrame, keys: list[str]) -> DataFrame:
+    """Per sex, age band and illness flag: persons, those with care, drugs or both, and their cost.
+
+    ``keys`` are the columns that the three tables are stored by, the person first. Lines are
+    summed and joined by them; only one row per person and part is shuffled.
+    """
+    cell = ["sexe", "age_q", "is_ALD"]
+    rows = members.select(*keys, *cell)
+    for name, lines, amount in (("soins", care, "montant_rembourse"), ("medicaments", drugs, "montant_rembourse_m")):
+        sums = lines.groupBy(keys).agg(F.count("*").alias(f"n_{name}"), F.sum(amount).alias(f"montant_{name}"))
+        rows = rows.join(sums, keys, "left")
+    figures = ["n_soins", "n_medicaments", "montant_soins", "montant_medicaments"]
+    persons = rows.groupBy(keys[0], *cell).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in figures])
+    treated, supplied = F.col("n_soins") > 0, F.col("n_medicaments") > 0
+    return persons.groupBy(cell).agg(
+        F.count("*").alias("n_personnes"), F.count_if(treated).alias("n_avec_soins"), F.count_if(supplied).alias("n_avec_medicaments"),
+        F.count_if(treated & supplied).alias("n_avec_les_deux"), *[F.sum(c).alias(c) for c in figures[2:]],
+    )

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestats import INVENTORY_YEAR
-from carestats.operators import care, claims, consumption, costs, deliveries, history, inputs, likely, members, outlook, smoothing, typed
+from carestats.operators import care, claims, consumption, costs, deliveries, history, inputs, joins, likely, members, outlook, smoothing, typed
 from carestats.plans.graph import Extracts
 from carestats.session import new_run_dir
 from carestats.sources.extracts import read_member_log
+from carestats.sources.person_tables import KEYS, write_by_person
 
 
 def _with_current_lines(spark: SparkSession, source_dir: str) -> Extracts:
@@ -109,6 +110,21 @@ def deliveries_profile(spark: SparkSession, source_dir: str, profile_path: str |
     return deliveries.running_profile(spark, path)
 
 
+def store_by_person(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> dict[str, DataFrame]:
+    """Current members with their cell, current claims of the year and drugs, stored by person for repeated joins."""
+    x = _with_current_lines(spark, source_dir)
+    current = members.current_members(x.typed_members.where("id_beneficiaire IS NOT NULL"))
+    flagged = joins.members_ald(members.prepare_members(current, x.year), x.ald_flag)
+    lines = {"claims": (x.claims_cutoff, "id_beneficiaire_c"), "drugs": (x.typed_drugs, "id_beneficiaire_m")}
+    return write_by_person(flagged, lines, new_run_dir(spark, "by_person", output_dir))
+
+
+def care_and_drug_costs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Persons of each cell with care, drugs or both, and what was reimbursed for either."""
+    stored = store_by_person(spark, source_dir)
+    return costs.care_and_drug_costs(stored["members"], stored["claims"], stored["drugs"], KEYS)
+
+
 def cost_change_by_act(spark: SparkSession, source_dir: str) -> DataFrame:
     """Why the reimbursed cost of each act changed between the last two years."""
     log = typed.typed_member_log(read_member_log(spark, source_dir))

@@ -41,6 +41,20 @@ def test_covered_days_of_overlapping_agreements(spark):
         assert line.is_ALD_soin == bool(codes) and line.codes_ald == sorted(codes - {None})
 
 
+def broadcasts(table):
+    """Whether Spark plans to send one side of a join whole to every machine."""
+    return "BroadcastHashJoin" in table._jdf.queryExecution().executedPlan().toString()
+
+
+def test_calendar_of_few_agreements_is_not_broadcast(spark):
+    # One long agreement is a row for each of its months.
+    agreements = spark.createDataFrame([("A", "x", DAY(1950, 1, 1), DAY(2022, 12, 31))], AGREEMENTS)
+    claims = spark.createDataFrame([("A", DAY(2022, 5, 1), None, 1.0)], CLAIMS)
+    lines = care.flag_illness_at_care(claims, agreements, 2022)
+    assert lines.first().codes_ald == ["x"]
+    assert not broadcasts(lines)
+
+
 def test_episodes_end_after_more_than_thirty_days(spark):
     rows = [
         ("A", DAY(2023, 1, 1), "Ambulatoire", 10.0), ("A", DAY(2023, 1, 31), None, None), ("A", DAY(2023, 1, 31), "Hospitalisation", 5.0),

@@ -34,9 +34,10 @@ def one_error_away(unknown: DataFrame, known: DataFrame) -> DataFrame:
     An edit inserts, removes or replaces a character; blanks and case count. Both frames hold
     distinct ids, and none is in both.
     """
-    # An unknown id as it is meets members without a character, and the other way round.
-    return _keys(unknown, "id_inconnu", whole=-1, shortened=-2).join(
-        _keys(known, "id_membre", whole=-2, shortened=-1), ["place", "rest"]
+    # An unknown id as it is meets members without a character, and the other way round. Each id has
+    # about two keys per character, so either side is far larger than Spark takes it for: no broadcast.
+    return _keys(unknown, "id_inconnu", whole=-1, shortened=-2).hint("merge").join(
+        _keys(known, "id_membre", whole=-2, shortened=-1).hint("merge"), ["place", "rest"]
     ).select("id_inconnu", "id_membre").distinct()
 
 
@@ -47,9 +48,9 @@ def likely_members(carried: DataFrame, members: DataFrame) -> DataFrame:
     """
     known = members.select(F.col("id_beneficiaire").alias("id_membre")).distinct()
     counts = carried.groupBy("id_inconnu").agg(F.count("*").alias("n_lignes"))
-    unknown = counts.join(known, counts["id_inconnu"] == known["id_membre"], "left_anti")
+    unknown = counts.join(known.hint("merge"), counts["id_inconnu"] == known["id_membre"], "left_anti")
     found = one_error_away(unknown.select("id_inconnu"), known).groupBy("id_inconnu").agg(
         F.count("*").alias("n_candidats"), F.min("id_membre").alias("first")
     )
     n = F.coalesce("n_candidats", F.lit(0))
-    return unknown.join(found, "id_inconnu", "left").select("id_inconnu", "n_lignes", n.cast("long").alias("n_candidats"), F.when(n == 1, F.col("first")).alias("id_propose"))
+    return unknown.join(found.hint("merge"), "id_inconnu", "left").select("id_inconnu", "n_lignes", n.cast("long").alias("n_candidats"), F.when(n == 1, F.col("first")).alias("id_propose"))

@@ -92,6 +92,13 @@ def test_ids_one_error_away_against_all_pairs(spark):
     assert diff(got, want) == [] and any(w[3] for w in want)
 
 
+def test_keys_of_few_ids_are_not_broadcast(spark):
+    carried = spark.createDataFrame([("AB1",)], "id_inconnu string")
+    found = likely.likely_members(carried, spark.createDataFrame([("AB2",)], "id_beneficiaire string"))
+    assert found.first().id_propose == "AB2"
+    assert not broadcasts(found)
+
+
 def test_smoothed_series_keep_their_total_and_stay_in_range(spark):
     rng = np.random.default_rng(3)
     exposure = rng.integers(0, 50, 88) * (rng.random(88) < 0.7)

@@ -21,8 +21,6 @@ from carestats.llm.toxicity import held_out
 UNKNOWN = "und"
 #: The training sample: documents per language, and characters that each gives at most.
 SAMPLE_DOCUMENTS, SAMPLE_CHARS = 40, 1_000
-#: Further documents per language that show how many phrases texts outside the sample need.
-OTHER_DOCUMENTS = 200
 #: A text is foreign if it needs this many times the phrases that nine of ten labelled ones do with.
 FOREIGN_FACTOR = 2.2
 #: Texts are parsed in pieces of this many bytes, so that many advance side by side.
@@ -136,23 +134,30 @@ def phrase_counts(texts: pa.Array, parsers: PhraseParsers) -> tuple[np.ndarray,
     return totals, length
 
 
-def labelled_texts(docs: DataFrame, skipped: int, documents: int, chars: int) -> dict[str, list[str]]:
-    """For each language up to ``documents`` texts, ``chars`` of each, after the first ``skipped`` ones.
+def labelled(docs: DataFrame) -> DataFrame:
+    return docs.where("text IS NOT NULL AND lang IS NOT NULL AND doc_id IS NOT NULL AND lang != 'und'")
 
-    Rows without language, text or id are left out. Which documents it takes, and where in each text
-    the characters begin, is decided on ids and lengths alone, so that a header which many texts
-    share is not taken for their language.
-    """
-    chosen = (
-        docs.where("text IS NOT NULL AND lang IS NOT NULL AND doc_id IS NOT NULL AND lang != 'und'")
-        .select("doc_id", "lang", (F.length("text") < chars).alias("short"))
+
+def sample_documents(docs: DataFrame, documents: int, chars: int) -> DataFrame:
+    """``doc_id`` and ``lang`` of up to ``documents`` documents of each language, chosen by ids and lengths alone."""
+    return (
+        labelled(docs).select("doc_id", "lang", (F.length("text") < chars).alias("short"))
         .withColumn("nth", F.row_number().over(Window.partitionBy("lang").orderBy("short", F.xxhash64("doc_id"), "doc_id")))
-        .where(F.col("nth") <= skipped + documents).groupBy("doc_id", "lang").agg(F.min("nth").alias("nth")).where(F.col("nth") > skipped).drop("nth")
+        .where(F.col("nth") <= documents).select("doc_id", "lang").distinct()
     )
+
+
+def labelled_texts(docs: DataFrame, documents: int, chars: int) -> dict[str, list[str]]:
+    """For each language up to ``documents`` texts, ``chars`` of each.
+
+    Rows without language, text or id are left out. Where in each text the characters begin is
+    decided on id and length alone, so that a header which many texts share is not taken for
+    their language.
+    """
     first = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - chars + 1, F.lit(1))).cast("int") + 1
     sample = (
         docs.select("doc_id", "lang", F.substring("text", first, F.lit(chars)).alias("text")).where("text IS NOT NULL")
-        .join(F.broadcast(chosen), ["doc_id", "lang"]).groupBy("doc_id", "lang").agg(F.min("text").alias("text")).collect()
+        .join(F.broadcast(sample_documents(docs, documents, chars)), ["doc_id", "lang"]).groupBy("doc_id", "lang").agg(F.min("text").alias("text")).collect()
     )
     texts = defaultdict(list)
     for row in sorted(sample):
@@ -165,21 +170,20 @@ def learn_languages(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, chars: i
 
     The sample's size does not depend on the corpus.
     """
-    return build_parsers(labelled_texts(docs, 0, documents, chars))
+    return build_parsers(labelled_texts(docs, documents, chars))
 
 
 def foreign_phrase_rate(docs: DataFrame, parsers: PhraseParsers) -> float:
     """The phrase rate above which a long text is in none of the languages of ``learn_languages(docs)``.
 
-    It follows from labelled texts outside the sample, in the language that needs most phrases.
-    Without such texts it is 1, which no text exceeds.
+    It follows from the whole texts of all labelled documents that the parsers did not learn from,
+    in the language that needs most phrases. Without such texts it is 1, which no text exceeds.
     """
-    rates = []
-    for texts in labelled_texts(docs, SAMPLE_DOCUMENTS, OTHER_DOCUMENTS, SAMPLE_CHARS).values():
-        counts, length = phrase_counts(pa.array(texts, pa.string()), parsers)
-        if (length > 0).any():
-            rates.append(np.quantile((counts.min(axis=0) / np.maximum(1, length))[length > 0], 0.9))
-    return min(1.0, FOREIGN_FACTOR * float(max(rates, default=1.0)))
+    learnt = F.broadcast(sample_documents(docs, SAMPLE_DOCUMENTS, SAMPLE_CHARS))  # a few for each language
+    others = labelled(docs).select("doc_id", "lang", "text").join(learnt, ["doc_id", "lang"], "left_anti")
+    rates = identify_languages(others, parsers).where("n_letters > 0").groupBy("lang").agg(F.percentile_approx("phrase_rate", 0.9).alias("rate"))
+    highest = rates.agg(F.max("rate")).first()[0]
+    return 1.0 if highest is None else min(1.0, FOREIGN_FACTOR * highest)
 
 
 def identify_languages(docs: DataFrame, parsers: PhraseParsers) -> DataFrame:

@@ -30,21 +30,29 @@ for _field in MEMBERS_RAW.fields:
 
 #: Populations and the flag that puts a member into each; everyone is in the last one.
 POPULATIONS = {"actifs": "adherent_actif", "retraites": "adherent_retraite", "conjoints_survivants": "adherent_conjoint_survivant", "dormants": None}
+#: Persons are dealt to so many buckets, each remembered and brought up to date as a whole: calling
+#: Python for every single person would take far longer than the work itself.
+BUCKETS = 4_096
+#: What is remembered of a person.
+REMEMBERED = ["id_beneficiaire", "sent", "id_envoi", "cell"]
 CELL = "populations array<string>, age int, sexe string, base double"
 
 
 def _replace_current(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the latest record of a person; yield the cell that they leave and the one that they enter."""
-    before = state.get if state.exists else None
-    latest = before
+    """Keep the latest record of each person of a bucket; yield the cells that they leave and those that they enter."""
+    latest = {person: record for person, *record in zip(*state.get, strict=True)} if state.exists else {}
+    before = {}
     for part in parts:
-        newest = max(zip(part["sent"].tolist(), part["id_envoi"].tolist(), part["cell"].tolist(), strict=True))
-        latest = newest if latest is None else max(latest, newest)
-    if latest != before:
-        state.update(latest)
-        changes = [(before[2], -1)] if before else []
-        if not before or before[2] != latest[2]:
-            yield pd.DataFrame([*changes, (latest[2], 1)], columns=["cell", "change"])
+        for person, *record in zip(*[part[c].tolist() for c in REMEMBERED], strict=True):
+            known = latest.get(person)
+            if known is None or record > known:
+                before.setdefault(person, known)
+                latest[person] = record
+    if before:
+        state.update(tuple(map(list, zip(*[(person, *record) for person, record in latest.items()], strict=True))))
+        moved = [(old, latest[person]) for person, old in before.items() if old is None or old[-1] != latest[person][-1]]
+        left = [(old[-1], -1) for old, _ in moved if old is not None]
+        yield pd.DataFrame([*left, *[(new[-1], 1) for _, new in moved]], columns=["cell", "change"])
 
 
 def start_headcounts(spark: SparkSession, source_path: str, log_path: str, checkpoint_path: str, year: int = INVENTORY_YEAR, available_now: bool = True) -> StreamingQuery:
@@ -57,8 +65,12 @@ def start_headcounts(spark: SparkSession, source_path: str, log_path: str, check
     cell = F.to_json(F.struct(F.array_compact(F.array(*own)).alias("populations"), "age", "sexe", F.col("assiette_cotisation").alias("base")))
     changes = (
         records.select("id_beneficiaire", F.unix_micros("date_extraction").alias("sent"), "id_envoi", cell.alias("cell"))
-        .groupBy("id_beneficiaire")
-        .applyInPandasWithState(_replace_current, "cell string, change long", "sent long, id_envoi long, cell string", "append", GroupStateTimeout.NoTimeout)
+        .withColumn("bucket", F.pmod(F.xxhash64("id_beneficiaire"), F.lit(BUCKETS)))
+        .groupBy("bucket")
+        .applyInPandasWithState(
+            _replace_current, "cell string, change long",
+            "id_beneficiaire array<string>, sent array<long>, id_envoi array<long>, cell array<string>", "append", GroupStateTimeout.NoTimeout,
+        )
     )
     writer = (
         changes.select(F.from_json("cell", CELL).alias("cell"), "change").select("cell.*", "change")

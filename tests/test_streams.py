@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from carestats.operators.claims import current_lines
 from carestats.operators.members import member_flags
 from carestats.operators.typed import typed_member_log
 from carestats.plans import catalog
@@ -90,3 +92,31 @@ def test_headcounts_follow_the_latest_record_of_each_person(spark, data_root, ar
         want.append((*cell, len(bases), sum(known) / len(known) if known else None))
     assert len(records) > len(latest) > 0
     assert diff(live_headcounts.current_headcounts(spark, log).collect(), want) == []
+
+
+class Remembered:
+    """State of one bucket, as the stream keeps it."""
+
+    def __init__(self):
+        self.exists, self.get = False, None
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def test_a_bucket_keeps_the_latest_record_of_each_of_its_persons():
+    def changes(*records):
+        parts = [pd.DataFrame([record], columns=live_headcounts.REMEMBERED) for record in records]
+        return sorted(tuple(row) for out in live_headcounts._replace_current((1,), iter(parts), state) for row in out.values.tolist())
+
+    state = Remembered()
+    assert changes(("A", 2, 1, "x"), ("B", 1, 1, "y"), ("A", 1, 9, "z")) == [("x", 1), ("y", 1)]
+    assert changes(("A", 1, 1, "y"), ("B", 1, 2, "x"), ("B", 1, 3, "z")) == [("y", -1), ("z", 1)]
+    assert changes(("A", 1, 1, "y")) == []
+    assert list(zip(*state.get, strict=True)) == [("A", 2, 1, "x"), ("B", 1, 3, "z")]
+
+
+def test_versions_of_a_line_meet_before_they_are_sorted(spark, data_root):
+    lines = current_lines(catalog.typed_claims(spark, f"{data_root}/odd"))
+    below = lines._jdf.queryExecution().executedPlan().toString().split("Exchange", 1)[1]
+    assert not any(sorts in below for sorts in ("Aggregate", "Sort", "Exchange"))

@@ -16,14 +16,15 @@ def records_at(log: DataFrame, days: dict[str, str]) -> DataFrame:
 
     It is the one extracted last before that day, then the one with the greatest ``id_envoi``;
     null when there is none. Persons without any record before the last day are left out. The
-    log is read once for all days, and in any order.
+    log is read once for all days, and in any order. A person's records are brought together before
+    they are compared, so that no task sorts a whole input file.
     """
     record = F.struct(*[c for c in log.columns if c != "id_beneficiaire"])
     sent = F.struct("date_extraction", "id_envoi")
     before = {name: F.col("date_extraction") < F.lit(day).cast("date") for name, day in days.items()}
     return (
         log.where(F.col("date_extraction") < F.lit(max(days.values())).cast("date"))
-        .groupBy("id_beneficiaire")
+        .repartition("id_beneficiaire").groupBy("id_beneficiaire")
         .agg(*[F.max_by(record, F.when(seen, sent)).alias(name) for name, seen in before.items()])
     )
 

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from carestats.operators.claims import current_lines
+from carestats.operators.history import records_at
 from carestats.operators.members import member_flags
 from carestats.operators.typed import typed_member_log
 from carestats.plans import catalog
@@ -120,3 +121,9 @@ def test_versions_of_a_line_meet_before_they_are_sorted(spark, data_root):
     lines = current_lines(catalog.typed_claims(spark, f"{data_root}/odd"))
     below = lines._jdf.queryExecution().executedPlan().toString().split("Exchange", 1)[1]
     assert not any(sorts in below for sorts in ("Aggregate", "Sort", "Exchange"))
+
+
+def test_records_of_a_person_meet_before_they_are_sorted(spark, data_root):
+    log = typed_member_log(spark.read.parquet(f"{data_root}/odd/envois_affilies.parquet"))
+    plan = records_at(log, {"record": "2024-01-01"})._jdf.queryExecution().executedPlan().toString()
+    assert not any(sorts in plan.split("Exchange", 1)[1] for sorts in ("Aggregate", "Sort", "Exchange"))

@@ -29,7 +29,9 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
 DIMENSIONS, CURVE_BITS = 3, 20
 #: Parts of words whose ids a worker remembers; beyond it, it starts afresh.
-REMEMBERED_PARTS = 1_500_000
+REMEMBERED_PARTS = 500_000
+#: New parts that the tokenizer encodes in one call: it needs far more memory for them than their ids do.
+PARTS_AT_ONCE = 4_096
 #: What the vocabulary's tokenizer splits texts into, after composing and lower-casing them.
 WORD_PARTS = regex.compile(r"\p{L}++|'(?:[stmd]|re|ve|ll)|\p{N}|[^\s\p{L}\p{N}]++")
 #: The same for texts of ASCII and accented Latin letters alone, by a much faster pattern.
@@ -74,8 +76,9 @@ class WordTokenizer:
         if len(self.parts) > REMEMBERED_PARTS:
             self.parts.clear()
         split = list(map(word_parts, texts))
-        if new := set().union(*split) - self.parts.keys():
-            self._learn(list(new))
+        new = list(set().union(*split) - self.parts.keys())
+        for start in range(0, len(new), PARTS_AT_ONCE):
+            self._learn(new[start : start + PARTS_AT_ONCE])
         return [
             self._encode(text).tobytes() if any(c in text for c in SEPARATORS) else b"".join(map(self.parts.__getitem__, parts))
             for text, parts in zip(texts, split, strict=True)

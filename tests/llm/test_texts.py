@@ -11,7 +11,7 @@ import re
 import numpy as np
 import pyarrow as pa
 
-from carestats.llm import byte_bpe, fingerprints, languages, licenses, main_text, toxicity
+from carestats.llm import byte_bpe, fingerprints, languages, licenses, main_text, packing, toxicity
 from carestats.llm.text_arrays import span_hashes
 
 
@@ -226,3 +226,14 @@ def test_notices_and_adverts_named_in_one_word_go(spark):
     pages = spark.createDataFrame([(1, None, "own"), (2, "", "own"), (3, f"<p>{prose}", "own")], "page_id long, html string, text string")
     assert [len(r.text) for r in main_text.extract_main_text(pages).orderBy("page_id").collect()] == [0, 0, len(prose.strip())]
     assert main_text.extract_main_text(pages.where("false")).count() == 0
+
+
+def test_new_words_reach_the_tokenizer_in_groups(monkeypatch):
+    own = packing.WordTokenizer(packing.read_vocabulary())
+    texts = [" ".join(f"w{chr(97 + i % 26)}{chr(97 + i // 26)}x" for i in range(n)) for n in (5, 300)]
+    want = own.encode(texts)
+    own.parts.clear()
+    sizes, learn = [], own._learn
+    monkeypatch.setattr(packing, "PARTS_AT_ONCE", 64)
+    monkeypatch.setattr(own, "_learn", lambda new: (sizes.append(len(new)), learn(new)))
+    assert own.encode(texts) == want and max(sizes) == 64 and sum(sizes) == 300

@@ -25,20 +25,24 @@ SAMPLE_DOCUMENTS, SAMPLE_CHARS = 40, 1_000
 FOREIGN_FACTOR = 2.2
 #: Texts are parsed in pieces of this many bytes, so that many advance side by side.
 PIECE = 256
-#: Codes of the automata: padding, word gap, any byte beyond the sample's, then the sample's bytes.
-PAD, GAP, OTHER = 0, 1, 2
+#: Codes of the automata: word gap, any byte beyond the sample's, then the sample's bytes.
+GAP, OTHER = 0, 1
 
 
 @dataclass(frozen=True)
 class PhraseParsers:
     """One parser per language over shared byte codes.
 
-    ``table`` at state + code is twice the next state, plus one where a new phrase begins.
+    A state is where its row begins in ``table``. Rows lie in each other's gaps: the entry at state + code
+    is the next state if ``owner`` there is the state. Otherwise a new phrase begins, and ``restart`` has
+    the next state by language and code.
     """
 
     languages: list[str]
     codes: np.ndarray
+    owner: np.ndarray
     table: np.ndarray
+    restart: np.ndarray
     roots: np.ndarray
 
 
@@ -70,14 +74,37 @@ def suffix_automaton(codes: np.ndarray) -> list[dict[int, int]]:
     return steps
 
 
+def place_rows(rows: list[dict[int, int]], width: int) -> np.ndarray:
+    """Where each row begins in one array, so that no two begin at the same place or share an entry."""
+    by_size = defaultdict(list)
+    for i, row in enumerate(rows):
+        by_size[len(row)].append(i)
+    places = np.zeros(len(rows), np.int64)
+    begun, taken = bytearray(width), bytearray(2 * width)
+    for size in sorted(by_size, reverse=True):
+        at = 0
+        for i in by_size[size]:
+            while begun[at] or any([taken[at + c] for c in rows[i]]):
+                at += 1
+                if at == len(begun):
+                    begun.extend(bytes(at))
+                    taken.extend(bytes(at))
+            begun[at] = 1
+            for c in rows[i]:
+                taken[at + c] = 1
+            places[i] = at
+    return places
+
+
 def _coded(texts: pa.Array, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Byte codes of all texts with runs of other characters as one gap, and where each text begins."""
     flat, bounds = flat_bytes(texts)
     inside = IN_WORD[flat] & ((flat < 48) | (flat > 57))
     kept = inside.copy()
     kept[1:] |= inside[:-1]
-    before = np.concatenate([[0], np.cumsum(kept)])
-    return np.where(inside, codes[flat], GAP).astype(np.uint8)[kept], before[bounds]
+    before = np.zeros(len(kept) + 1, np.int32)
+    np.cumsum(kept, out=before[1:])
+    return np.where(inside, codes[flat], GAP).astype(np.uint8)[kept], before[bounds].astype(np.int64)
 
 
 def build_parsers(samples: dict[str, list[str]]) -> PhraseParsers:
@@ -89,23 +116,26 @@ def build_parsers(samples: dict[str, list[str]]) -> PhraseParsers:
     codes[found] = np.arange(len(found)) + OTHER + 1
     codes = codes[LOWER]
     width = len(found) + OTHER + 1
-    tables, roots, start = [], [], 0
-    for language in languages:
-        coded, bounds = _coded(pa.array([" ".join(samples[language])]), codes)
-        steps = suffix_automaton(coded)
-        root = np.zeros(width, np.int64)
-        for c, to in steps[0].items():
-            root[c] = to * width
-        table = np.tile((root + start) * 2 + 1, (len(steps), 1))
-        for state, own in enumerate(steps[1:], 1):
-            for c, to in own.items():
-                table[state, c] = (to * width + start) * 2
-        table[:, PAD] = start * 2
-        tables.append(table.ravel())
-        roots.append(start)
-        start += table.size
-    table = np.concatenate(tables) if tables else np.zeros(0, np.int64)
-    return PhraseParsers(languages, codes, table.astype(np.int32 if start < 1 << 30 else np.int64), np.array(roots, np.int64))
+    owners, tables, roots, start = [], [], [], 0
+    restart = np.zeros((len(languages), width), np.int32)
+    for language, again in zip(languages, restart, strict=True):
+        coded, _ = _coded(pa.array([" ".join(samples[language])]), codes)
+        first, *others = suffix_automaton(coded)
+        # Every step from the root begins a phrase, so its own row stays empty.
+        rows = [{}, *others]
+        places = place_rows(rows, width) + start
+        owner, table = np.full((2, int(places.max()) - start + width), -1, np.int32)
+        for place, row in zip(places.tolist(), rows, strict=True):
+            for c, to in row.items():
+                owner[place - start + c], table[place - start + c] = place, places[to]
+        again[:] = places[0]
+        again[list(first)] = places[list(first.values())]
+        owners.append(owner)
+        tables.append(table)
+        roots.append(places[0])
+        start += len(table)
+    owner, table = (np.concatenate(x) if x else np.zeros(0, np.int32) for x in (owners, tables))
+    return PhraseParsers(languages, codes, owner, table, restart, np.array(roots, np.int32))
 
 
 def phrase_counts(texts: pa.Array, parsers: PhraseParsers) -> tuple[np.ndarray, np.ndarray]:
@@ -120,14 +150,16 @@ def phrase_counts(texts: pa.Array, parsers: PhraseParsers) -> tuple[np.ndarray,
     order = np.argsort(-size, kind="stable")
     text, start, size = text[order], start[order], size[order]
     counts = np.zeros((len(parsers.languages), len(text)), np.int32)
-    state = np.repeat(parsers.roots[:, None], len(text), axis=1).astype(parsers.table.dtype)
+    state = np.repeat(parsers.roots[:, None], len(text), axis=1)
     open_pieces = np.searchsorted(-size, -np.arange(PIECE), "left")
     for step, n in enumerate(open_pieces):
         if not n:
             break
-        to = parsers.table[state[:, :n] + coded[start[:n] + step]]
-        counts[:, :n] += to & 1
-        state[:, :n] = to >> 1
+        code = coded[start[:n] + step]
+        at = state[:, :n] + code
+        goes_on = parsers.owner[at] == state[:, :n]
+        counts[:, :n] += ~goes_on
+        state[:, :n] = np.where(goes_on, parsers.table[at], parsers.restart[:, code])
     totals = np.zeros((len(parsers.languages), len(texts)))
     for own, count in zip(totals, counts, strict=True):
         own += np.bincount(text, count, len(texts))

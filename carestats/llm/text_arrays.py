@@ -110,7 +110,8 @@ def span_hashes(flat: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     size = max(BLOCK_BYTES, 1 << int(len(flat)).bit_length())
     up, down = _powers(size)
     sums = np.zeros(len(flat) + 1, np.uint64)
-    np.cumsum(flat.astype(np.uint64) * up[: len(flat)], out=sums[1:])
+    np.multiply(flat, up[: len(flat)], out=sums[1:])
+    np.cumsum(sums, out=sums)
     return mixed((sums[ends] - sums[starts]) * down[np.minimum(starts, size - 1)])
 
 

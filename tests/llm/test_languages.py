@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pickle
+
 import numpy as np
 import pyarrow as pa
 
@@ -20,3 +22,12 @@ def test_the_limit_for_foreign_texts_rests_on_all_labelled_texts(spark):
     want = languages.FOREIGN_FACTOR * np.quantile(counts[0] / length, 0.9, method="inverted_cdf")
     assert len(learnt) == languages.SAMPLE_DOCUMENTS and want < 1
     assert np.isclose(languages.foreign_phrase_rate(docs, parsers), want)
+
+
+def test_parsers_take_little_memory():
+    rng = np.random.default_rng(3)
+    sample = "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyzéèàùçôêîäöüß "), 20_000))  # made up for the test
+    parsers = languages.build_parsers({"x": [sample]})
+    assert len(pickle.dumps(parsers)) < 50 * len(sample)
+    counts, _ = languages.phrase_counts(pa.array([sample[5_000:5_100]]), parsers)
+    assert counts[0, 0] == 1

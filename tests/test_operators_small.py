@@ -169,6 +169,7 @@ def test_building_plans_reads_footers_only(spark, sf0001):
     sc.setJobGroup("laziness", "building plans only")
     for name in ["prepared_members", "consumption_frequency", "ald_prevalence", "missing_profile", "repair_age"]:
         getattr(catalog, name)(spark, sf0001)
+    sc._jsc.sc().listenerBus().waitUntilEmpty()  # the tracker learns of a job before it knows the job's stages
     tracker = sc.statusTracker()
     tasks = [tracker.getStageInfo(s).numTasks for j in tracker.getJobIdsForGroup("laziness") for s in tracker.getJobInfo(j).stageIds]
     assert set(tasks) == {1} and len(tasks) <= 12  # one footer per extract that a plan reads

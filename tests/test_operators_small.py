@@ -140,6 +140,27 @@ def test_cutoff_late_rates_and_measures(spark):
     assert only.secteur_de_soins == "Privé" and only.type_acte == "Ambulatoire" and only.libelle_acte == "Libellé"
 
 
+def test_versions_settled_later_hide_older_ones_without_their_values(spark):
+    def line(number, care, settled, label, amount):
+        return (number, "A1", "B1", 1, care, care, settled, settled, "K1", label, "Public", "Ambulatoire", 1, 1, 10.0, 80.0, amount, 10.0)
+
+    rows = [
+        line(1, "20230301", "20230401", "a", 8.0), line(1, "20230301", "20240102", "a", 9.0),  # corrected after the year
+        line(2, "20230301", "20230401", "b", 8.0), line(2, "20230301", "20230401", "a", 9.0),  # settled on one day
+        line(3, "20230301", None, "a", 8.0), line(3, "20230301", "20230401", None, None), line(3, "20230301", "20230401", None, None),
+        line(4, "20230301", None, None, 8.0), line(5, "20240105", "20231231", "a", 8.0), line(6, None, "20240201", "a", 8.0),
+        line(None, "20230301", "20230401", "a", 8.0),
+    ]
+    lines = typed.typed_claims(spark.createDataFrame(rows, CLAIMS_RAW))
+    emptied = claims.emptied_after(lines, 2023)
+    assert emptied.schema == lines.schema and emptied.count() == len(rows)
+    for row in emptied.where("date_liquidation >= '2024-01-01'").collect():
+        assert {name for name, value in row.asDict().items() if value is not None} == {"id_prestation", "date_liquidation"}
+    current = claims.claims_cutoff(claims.current_lines(emptied), 2023).collect()
+    assert sorted((r.id_prestation or 0, r.libelle_acte, r.montant_rembourse) for r in current) == [(0, "a", 8.0), (2, "b", 8.0), (3, None, None)]
+    assert sorted(map(str, current)) == sorted(map(str, claims.claims_cutoff(claims.current_lines(lines), 2023).collect()))
+
+
 def test_rates_are_capped_after_unit_choice(spark):
     df = spark.createDataFrame([(60.0,), (120.0,), (None,)], "taux_remboursement double")
     out = [r.taux_remboursement for r in claims.rates_on_unit_scale(df, "taux_remboursement").collect()]

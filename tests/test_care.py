@@ -55,6 +55,23 @@ def test_calendar_of_few_agreements_is_not_broadcast(spark):
     assert not broadcasts(lines)
 
 
+def test_lines_are_shuffled_once_for_both_illness_flags(spark, sf001):
+    plan = studies.claims_ald_at_care(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(id_beneficiaire_c") == 1
+    assert plan.count("Exchange hashpartitioning(") == 3  # the lines, the agreements and the yearly flags
+
+
+def test_lines_without_a_covering_agreement_stay(spark):
+    day = DAY(2022, 5, 1)
+    agreements = spark.createDataFrame([(None, "x", DAY(2022, 1, 1), DAY(2022, 12, 31)), ("A", "x", day, day), ("A", "y", None, day), ("B", None, day, day)], AGREEMENTS)
+    rows = [(None, day), ("A", None), ("A", day), ("A", day), ("A", DAY(2022, 5, 2)), ("A", DAY(2022, 6, 1)), ("B", day), ("C", day)]
+    claims = spark.createDataFrame([(person, care_day, None, 1.0) for person, care_day in rows], CLAIMS)
+    for known in (agreements, agreements.where("false")):
+        lines = care.flag_illness_at_care(claims, known, 2022).select("id_beneficiaire_c", "date_debut_soin", "is_ALD_soin", "codes_ald").collect()
+        covered = {("A", day): (1, ["x"]), ("B", day): (1, [])} if known is agreements else {}
+        assert diff(lines, [(*row, *covered.get(row, (0, []))) for row in rows]) == []
+
+
 def test_episodes_end_after_more_than_thirty_days(spark):
     rows = [
         ("A", DAY(2023, 1, 1), "Ambulatoire", 10.0), ("A", DAY(2023, 1, 31), None, None), ("A", DAY(2023, 1, 31), "Hospitalisation", 5.0),

likely_members: ids are compared under half as many keys

Symptom: Looking for mistyped person ids shuffled 182 MB for 0.09 GB of input.
Evidence: 144 MB of it were the keys under which ids meet, about two for each character: one for ids of equal length and one for ids a character longer or shorter.
Fix: One key for each character left out, and the id itself, now serve both cases. The place left out is compared after the keys meet, so ids that merely have two characters exchanged are still no match. Keys are made by plain column expressions instead of array functions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 863 -> 532 s, shuffle 2.17 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 694 -> 694 MB; at 6 GB of input CPU 3414 -> 1834 s, shuffle 13.97 -> 8.56 GB, spill 0.00 -> 0.00 GB, read 2.03 -> 2.03 GB, longest task 104 -> 21 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 801 -> 589 s, shuffle 2.18 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 694 -> 694 MB.

@@ -2,30 +2,23 @@
 
 Two ids of equal length differ in one character if they agree once the character at one and the
 same place is left out; two whose lengths differ by one do if the shorter one is the longer one
-without some character. So each id is filed under what remains of it, and equal keys give the
-candidates: no two ids meet that are not neighbours.
+without some character. So each id is filed under itself and under what remains of it without each
+of its characters. Equal keys give the candidates, and the places left out tell which are neighbours.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _without_each(text: Column) -> Column:
-    """``text`` without its first, second, ... character (code point), as (place, rest)."""
+def _keys(ids: DataFrame, name: str) -> DataFrame:
+    """Each id as it is (place 0) and without its first, second, ... character (code point), as (place, rest)."""
+    text = F.col(name)
     n = F.length(text)
-    places = F.when(n > 0, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))
-    return F.transform(places, lambda i: F.struct(i.alias("place"), F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, n)).alias("rest")))
-
-
-def _keys(ids: DataFrame, name: str, whole: int, shortened: int) -> DataFrame:
-    """The keys of each id: with the place left out, for ids of equal length; whole (key ``whole``)
-    and shortened (key ``shortened``) for ids of different length."""
-    rests = _without_each(F.col(name))
-    other_length = F.array_distinct(F.transform(rests, lambda x: F.struct(F.lit(shortened).alias("place"), x["rest"].alias("rest"))))
-    itself = F.array(F.struct(F.lit(whole).alias("place"), F.col(name).alias("rest")))
-    return ids.select(name, F.inline(F.concat(rests, other_length, itself)))
+    rest = F.concat(F.substring(text, F.lit(1), F.col("place") - 1), F.substring(text, F.col("place") + 1, n))
+    keys = ids.select(name, F.explode(F.sequence(F.lit(0), n)).alias("place"))
+    return keys.select(name, "place", F.when(F.col("place") == 0, text).otherwise(rest).alias("rest"))
 
 
 def one_error_away(unknown: DataFrame, known: DataFrame) -> DataFrame:
@@ -34,11 +27,12 @@ def one_error_away(unknown: DataFrame, known: DataFrame) -> DataFrame:
     An edit inserts, removes or replaces a character; blanks and case count. Both frames hold
     distinct ids, and none is in both.
     """
-    # An unknown id as it is meets members without a character, and the other way round. Each id has
-    # about two keys per character, so either side is far larger than Spark takes it for: no broadcast.
-    return _keys(unknown, "id_inconnu", whole=-1, shortened=-2).hint("merge").join(
-        _keys(known, "id_membre", whole=-2, shortened=-1).hint("merge"), ["place", "rest"]
-    ).select("id_inconnu", "id_membre").distinct()
+    # Each id has a key more than characters, so either side is far larger than Spark takes it for: no broadcast.
+    left = _keys(unknown, "id_inconnu").hint("merge")
+    right = _keys(known, "id_membre").withColumnRenamed("place", "place_membre").hint("merge")
+    # Equal rests are an edit apart if the same place was left out of both ids, or none out of one of them.
+    one_edit = "place = place_membre OR place = 0 OR place_membre = 0"
+    return left.join(right, "rest").where(one_edit).select("id_inconnu", "id_membre").distinct()
 
 
 def likely_members(carried: DataFrame, members: DataFrame) -> DataFrame:

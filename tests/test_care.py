@@ -109,6 +109,20 @@ def test_ids_one_error_away_against_all_pairs(spark):
     assert diff(got, want) == [] and any(w[3] for w in want)
 
 
+def test_an_id_has_one_key_more_than_characters(spark):
+    ids = spark.createDataFrame([("aab",), ("é😀",), ("",), (None,)], "id string")
+    keys = sorted((r.id, r.place, r.rest) for r in likely._keys(ids, "id").collect())
+    assert keys == [("", 0, ""), ("aab", 0, "aab"), ("aab", 1, "ab"), ("aab", 2, "ab"), ("aab", 3, "aa"), ("é😀", 0, "é😀"), ("é😀", 1, "😀"), ("é😀", 2, "é")]
+
+
+def test_exchanged_characters_and_missing_ids_are_no_single_error(spark):
+    # AB12 and AB21 leave AB1 and AB2 alike, but from different places.
+    members = spark.createDataFrame([("AB21",), ("AB21",), (None,), ("B",)], "id_beneficiaire string")
+    carried = spark.createDataFrame([("AB12",), ("",), ("",), ("AB2",)], "id_inconnu string")
+    got = likely.likely_members(carried, members).collect()
+    assert diff(got, [("AB12", 1, 0, None), ("", 2, 1, "B"), ("AB2", 1, 1, "AB21")]) == []
+
+
 def test_keys_of_few_ids_are_not_broadcast(spark):
     carried = spark.createDataFrame([("AB1",)], "id_inconnu string")
     found = likely.likely_members(carried, spark.createDataFrame([("AB2",)], "id_beneficiaire string"))
